@@ -1,0 +1,5 @@
+"""DuckDB SQL that states what each job returns, over the data folder's tables as views."""
+
+
+def reference_sql() -> dict[str, str]:
+    return {}
