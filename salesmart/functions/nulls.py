@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 # Cell texts that mean "no value" in a delivered feed, matched exactly (case and blanks count).
 NULL_TOKENS = ["NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None", "#N/A", "<NA>"]
 
-BLANK_PATTERN = r"^\s*$"
+# Whitespace characters that count as blanks.
+BLANKS = r"[ \t\n\x0B\f\r]"
+BLANK_PATTERN = f"^{BLANKS}*$"
 
 
 def is_null_token(c: Column) -> Column:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from salesmart.functions.nulls import BLANKS
 from salesmart.schemas import MARGIN, MONEY, PERCENT_FRACTION
 
 # An optional sign, digits and an optional fraction; and the whole-number form.
@@ -22,7 +23,7 @@ DAY_FIRST_DATE_FORMAT = "d/M/yyyy"
 
 def strip_blanks(c: Column) -> Column:
     """Remove leading and trailing whitespace."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.regexp_replace(c, f"^{BLANKS}+|{BLANKS}+$", "")
 
 
 def _checked(text: Column, pattern: str, value: Column) -> Column:

@@ -1,5 +1,18 @@
 """DuckDB SQL that states what each job returns, over the data folder's tables as views."""
 
+from __future__ import annotations
+
+from salesmart.plans.feed_sql import FEED_SQL
+
 
 def reference_sql() -> dict[str, str]:
-    return {}
+    """Job name to a DuckDB statement giving the same rows."""
+    out: dict[str, str] = {}
+    out.update(FEED_SQL)
+    for module in ("dimension_sql", "load_sql", "mart_sql"):
+        try:
+            mod = __import__(f"salesmart.plans.{module}", fromlist=["SQL"])
+        except ImportError:
+            continue
+        out.update(mod.SQL)
+    return out
