@@ -2,17 +2,11 @@
 
 from __future__ import annotations
 
+from salesmart.plans.dimension_sql import SQL as DIMENSION_AND_LOAD_SQL
 from salesmart.plans.feed_sql import FEED_SQL
+from salesmart.plans.mart_sql import SQL as MART_SQL
 
 
 def reference_sql() -> dict[str, str]:
     """Job name to a DuckDB statement giving the same rows."""
-    out: dict[str, str] = {}
-    out.update(FEED_SQL)
-    for module in ("dimension_sql", "load_sql", "mart_sql"):
-        try:
-            mod = __import__(f"salesmart.plans.{module}", fromlist=["SQL"])
-        except ImportError:
-            continue
-        out.update(mod.SQL)
-    return out
+    return {**FEED_SQL, **DIMENSION_AND_LOAD_SQL, **MART_SQL}
