@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 # Cell texts that mean "no value" in a delivered feed, matched exactly (case and blanks count).
 NULL_TOKENS = ["NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None", "#N/A", "<NA>"]
 
-# Whitespace characters that count as blanks.
+# Whitespace characters that count as blanks, as a regex class and as the characters themselves.
 BLANKS = r"[ \t\n\x0B\f\r]"
-BLANK_PATTERN = f"^{BLANKS}*$"
+BLANK_CHARS = " \t\n\x0b\f\r"
 
 
 def is_null_token(c: Column) -> Column:
     """True when a raw cell holds no value: null, empty, only blanks, or a null token."""
-    return c.isNull() | c.rlike(BLANK_PATTERN) | c.isin(NULL_TOKENS)
+    return c.isNull() | (F.btrim(c, F.lit(BLANK_CHARS)) == "") | c.isin(NULL_TOKENS)
 
 
 def null_tokens_to_null(c: Column) -> Column:

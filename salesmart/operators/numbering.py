@@ -2,15 +2,20 @@
 
 `row_number()` over an unpartitioned window sends every row to a single task. Here the rows are
 range-partitioned on the order key (sampled bounds split even a hot key range), sorted within each
-partition and written once to the checkpoint folder; the only global step is a running sum over
-one count per partition, a table whose size is bounded by the partition count, not by the data.
+partition and written once, as Parquet, under the cluster's shared checkpoint folder; the only
+global step is a running sum over one count per partition, a table whose size is bounded by the
+partition count, not by the data.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesmart.session import ensure_checkpoint_dir
+
 _TIE = "_numbering_tie"
 _PART = "_numbering_part"
 _ROW = "_numbering_row"
@@ -32,13 +37,12 @@ def with_consecutive_ids(df: DataFrame, order_cols: list[str], id_col: str,
     ranged = (df.withColumn(_TIE, F.monotonically_increasing_id())
               .repartitionByRange(n_parts, *keys)
               .sortWithinPartitions(*keys))
-    # The partition index and the row's place within the partition, read back from a checkpoint so
-    # that every later use sees the same placement.
-    placed = ranged.select(
-        "*",
-        F.spark_partition_id().alias(_PART),
-        F.monotonically_increasing_id().alias(_ROW),
-    ).checkpoint(eager=True)
+    # The partition index and the row's place within it, written once and read back, so that the
+    # counts and the numbering below see the same placement, and a lost executor rereads files.
+    placed_path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/numbering-{uuid.uuid4().hex}"
+    ranged.select("*", F.spark_partition_id().alias(_PART), F.monotonically_increasing_id().alias(_ROW)) \
+        .write.parquet(placed_path)
+    placed = spark.read.parquet(placed_path)
     counts = placed.groupBy(_PART).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(_PART, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias(_OFFSET))
