@@ -105,3 +105,10 @@ def product_append_rows(stored: DataFrame, rows: DataFrame, load_order: Column)
 def product_append(stored: DataFrame, rows: DataFrame, load_order: Column) -> DataFrame:
     """Every stored product row plus the appended ones; nothing is merged or repriced."""
     return stored.select(*PRODUCT_COLUMNS).unionByName(product_append_rows(stored, rows, load_order))
+
+
+def location_append_rows(stored: DataFrame, rows: DataFrame, load_order: Column) -> DataFrame:
+    """The as-written insert: one new location row per row with a full location, ids in load order."""
+    located = rows.where(all_present(LOCATION_KEY)).select(*LOCATION_KEY, load_order.alias("_load_order"))
+    added = with_consecutive_ids(located, ["_load_order"], "location_id", start=next_id_after(stored, "location_id"))
+    return added.select(*LOCATION_COLUMNS)

@@ -55,7 +55,8 @@ def load_star(warehouse: Warehouse, clean: DataFrame, sample: bool = True, min_r
     sample=True keeps the first row of every full stratum (sales_method, region, state,
     product_name), topped up with seeded rows to at least `min_rows`; sample=False loads every
     cleaned row. on_conflict="update" keeps one product row per name and gives known names the
-    incoming price; "append" adds one product row per loaded row, as the original insert did.
+    incoming price, and inserts only unknown locations; "append" adds one product and one location
+    row per loaded row, as the original inserts did, and facts take each key's latest id.
     Facts carry no natural key, so loading the same feed twice stores its facts twice.
     """
     if on_conflict not in ("update", "append"):
@@ -79,9 +80,10 @@ def load_star(warehouse: Warehouse, clean: DataFrame, sample: bool = True, min_r
     warehouse.replace("retailer", dims.retailer_insert_new(retailer, retailer_rows))
     if on_conflict == "update":
         warehouse.replace("product", dims.product_upsert(product, dims.incoming_products(rows, load_order)))
+        warehouse.replace("location", dims.location_upsert(location, rows))
     else:
         warehouse.append("product", dims.product_append_rows(product, rows, load_order))
-    warehouse.replace("location", dims.location_upsert(location, rows))
+        warehouse.append("location", dims.location_append_rows(location, rows, load_order))
 
     stored_facts = warehouse.read("sales_transaction")
     first_id = stored_facts.select(F.coalesce(F.max("transaction_id"), F.lit(0)) + 1).first()[0]
