@@ -72,19 +72,22 @@ def full_strata(dedup: DataFrame) -> DataFrame:
 
 
 def empty_warehouse(spark: SparkSession, label: str) -> Warehouse:
-    """A new warehouse with empty tables, in a fresh folder under the shared checkpoint folder."""
+    """A new, empty warehouse in a fresh folder under the shared checkpoint folder."""
     ensure_checkpoint_dir(spark)
-    return Warehouse(spark, scratch_root(spark, label)).reset()
+    return Warehouse(spark, scratch_root(spark, label))
 
 
 def stored_warehouse(spark: SparkSession, data_dir: str, label: str, facts: bool = True) -> Warehouse:
-    """A new warehouse holding copies of the stored dimensions and, optionally, the stored facts."""
-    wh = empty_warehouse(spark, label)
-    for source, target in [("retailer_dim", "retailer"), ("product_dim", "product"), ("location_dim", "location")]:
-        wh.replace(target, stored(spark, data_dir, source))
+    """A new warehouse over the stored dimensions and, optionally, the stored facts.
+
+    The stored tables are seeds: they are read in place and copied only when first changed.
+    """
+    seeds = {"retailer": "retailer_dim", "product": "product_dim", "location": "location_dim"}
     if facts:
-        wh.append("sales_transaction", stored(spark, data_dir, "sale_facts"))
-    return wh
+        seeds["sales_transaction"] = "sale_facts"
+    ensure_checkpoint_dir(spark)
+    return Warehouse(spark, scratch_root(spark, label),
+                     seeds={table: table_path(data_dir, source) for table, source in seeds.items()})
 
 
 def without_sample_tags(df: DataFrame) -> DataFrame:

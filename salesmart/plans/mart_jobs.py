@@ -170,6 +170,7 @@ def daily_sales_incremental_ignore_new(spark: SparkSession, data_dir: str) -> Da
 def daily_sales_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streaming daily summary over the fact table, stopped and restarted between batches."""
     wh = stored_warehouse(spark, data_dir, "daily-stream")
+    wh.materialize("sales_transaction")
     facts_path, summary_path = wh.path("sales_transaction"), wh.path("daily_sales_summary")
     checkpoint = wh.path("_checkpoints/daily_sales_stream")
     run_daily_sales_stream(spark, facts_path, summary_path, checkpoint)

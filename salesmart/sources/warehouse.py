@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,11 +24,18 @@ TABLE_SCHEMAS = {**schemas.WAREHOUSE_TABLES, "daily_sales_summary": schemas.DAIL
 
 
 class Warehouse:
-    """The star schema, marts and daily summary stored as Parquet folders under `root`."""
+    """The star schema, marts and daily summary stored as Parquet folders under `root`.
 
-    def __init__(self, spark: SparkSession, root: str):
+    A table whose folder does not exist yet reads as empty. `seeds` names existing Parquet
+    tables that stand in for warehouse tables until the warehouse first writes them: reads go to
+    the seed, and the first append copies it, so a warehouse built on stored tables copies only
+    what it changes.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, seeds: dict[str, str] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.seeds = dict(seeds or {})
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -37,6 +45,7 @@ class Warehouse:
 
     def reset(self) -> "Warehouse":
         """Create every table empty, with its declared schema (drop and recreate)."""
+        self.seeds.clear()
         for name, schema in TABLE_SCHEMAS.items():
             empty = self.spark.createDataFrame([], schema)
             writer = empty.write.mode("overwrite")
@@ -45,17 +54,45 @@ class Warehouse:
             writer.parquet(self.path(name))
         return self
 
-    def read(self, name: str) -> DataFrame:
-        """A stored table, read with its declared schema and columns in declared order."""
+    def _read_path(self, path: str, name: str) -> DataFrame | None:
         schema = TABLE_SCHEMAS[name]
-        df = self.spark.read.schema(schema).parquet(self.path(name))
+        try:
+            df = self.spark.read.schema(schema).parquet(path)
+        except AnalysisException:
+            return None
         return df.select(*[f.name for f in schema.fields])
 
+    def _own(self, name: str) -> DataFrame | None:
+        return self._read_path(self.path(name), name)
+
+    def read(self, name: str) -> DataFrame:
+        """A stored table, read with its declared schema and columns in declared order."""
+        own = self._own(name)
+        if own is not None:
+            return own
+        if name in self.seeds:
+            seeded = self._read_path(self.seeds[name], name)
+            if seeded is not None:
+                return seeded
+        return self.spark.createDataFrame([], TABLE_SCHEMAS[name])
+
+    def materialize(self, name: str) -> None:
+        """Give a seeded table its own folder (a copy of the seed), as before its first append."""
+        if name in self.seeds and self._own(name) is None:
+            seeded = self._read_path(self.seeds.pop(name), name)
+            if seeded is not None:
+                writer = self._conform(name, seeded).write.mode("overwrite")
+                if name == "market_performance":
+                    writer = writer.partitionBy("snapshot_date")
+                writer.parquet(self.path(name))
+        self.seeds.pop(name, None)
+
     def _conform(self, name: str, df: DataFrame) -> DataFrame:
         return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in TABLE_SCHEMAS[name].fields])
 
     def append(self, name: str, df: DataFrame) -> None:
         """Add rows to a table; nothing is checked for duplicates."""
+        self.materialize(name)
         self._conform(name, df).write.mode("append").parquet(self.path(name))
 
     def replace(self, name: str, df: DataFrame) -> None:
@@ -63,11 +100,13 @@ class Warehouse:
         staged = self._staging_path(name)
         self._conform(name, df).write.mode("overwrite").parquet(staged)
         self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(staged).write.mode("overwrite").parquet(self.path(name))
+        self.seeds.pop(name, None)
 
     def replace_partitions(self, name: str, df: DataFrame, partition_col: str) -> None:
         """Overwrite only the partitions `df` holds rows for; other partitions stay untouched."""
         staged = self._staging_path(name)
         self._conform(name, df).write.mode("overwrite").partitionBy(partition_col).parquet(staged)
+        self.materialize(name)
         (self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(staged).write
          .option("partitionOverwriteMode", "dynamic").mode("overwrite")
          .partitionBy(partition_col).parquet(self.path(name)))

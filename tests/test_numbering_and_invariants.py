@@ -96,6 +96,7 @@ def test_incremental_summary_and_stream_equal_a_rebuild(spark, data_root):
     assert incremental == rebuilt
 
     stream_wh = stored_warehouse(spark, data_dir, "test-stream")
+    stream_wh.materialize("sales_transaction")
     facts, summary = stream_wh.path("sales_transaction"), stream_wh.path("stream_summary")
     checkpoint = stream_wh.path("_checkpoints/stream")
     run_daily_sales_stream(spark, facts, summary, checkpoint)
