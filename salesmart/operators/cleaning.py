@@ -49,9 +49,10 @@ def ingest_feed(raw: DataFrame, order_cols: list[str] | None = None) -> DataFram
     other cells are returned exactly as received.
     """
     order_cols = order_cols or FILE_ORDER
-    nulled = raw.select(*order_cols, *[null_tokens_to_null(F.col(c)).alias(c) for c in FEED_TEXT_COLUMNS])
-    numbered = with_consecutive_ids(nulled, order_cols, "src_order")
-    return numbered.select("src_order", *FEED_TEXT_COLUMNS)
+    # Numbering comes first: its range exchange spreads the rows over all partitions, so the
+    # per-cell work below runs in parallel even when the input arrives in a few large splits.
+    numbered = with_consecutive_ids(raw.select(*order_cols, *FEED_TEXT_COLUMNS), order_cols, "src_order")
+    return numbered.select("src_order", *[null_tokens_to_null(F.col(c)).alias(c) for c in FEED_TEXT_COLUMNS])
 
 
 def clean_currency(ingested: DataFrame, cols: list[str] | None = None) -> DataFrame:
