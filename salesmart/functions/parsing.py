@@ -2,7 +2,9 @@
 
 Each parser takes a raw text cell whose null tokens are already null and returns a typed value,
 or null when the text does not fit the rule. Nothing leaves the JVM: every step is a built-in
-expression, so a whole cleaning projection compiles into one generated stage.
+expression, so a whole cleaning projection compiles into one generated stage. Characters are
+removed with `translate` and blanks with `btrim`; the one regular expression per cell checks
+the remaining text's form.
 """
 
 from __future__ import annotations
@@ -10,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from salesmart.functions.nulls import BLANKS
+from salesmart.functions.nulls import BLANK_CHARS
 from salesmart.schemas import MARGIN, MONEY, PERCENT_FRACTION
 
 # An optional sign, digits and an optional fraction; and the whole-number form.
@@ -23,7 +25,12 @@ DAY_FIRST_DATE_FORMAT = "d/M/yyyy"
 
 def strip_blanks(c: Column) -> Column:
     """Remove leading and trailing whitespace."""
-    return F.regexp_replace(c, f"^{BLANKS}+|{BLANKS}+$", "")
+    return F.btrim(c, F.lit(BLANK_CHARS))
+
+
+def drop_chars(c: Column, chars: str) -> Column:
+    """Remove every occurrence of each character in `chars` (a character map, not a regex)."""
+    return F.translate(c, chars, "")
 
 
 def _checked(text: Column, pattern: str, value: Column) -> Column:
@@ -36,13 +43,13 @@ def parse_money(c: Column) -> Column:
     '$1,050.00' -> 1050.00, '-$120.00' -> -120.00, '$5,00' -> 500.00; '($5.00)' -> null.
     Casting the text straight to the target scale rounds once, so no double rounding occurs.
     """
-    text = strip_blanks(F.regexp_replace(c, r"[$,]", ""))
+    text = strip_blanks(drop_chars(c, "$,"))
     return _checked(text, DECIMAL_TEXT, text.try_cast(MONEY))
 
 
 def parse_units(c: Column) -> Column:
     """Whole-number text with thousands separators to bigint: '1,200' -> 1200; '12.5' -> null."""
-    text = strip_blanks(F.regexp_replace(c, ",", ""))
+    text = strip_blanks(drop_chars(c, ","))
     return _checked(text, INTEGER_TEXT, text.try_cast("bigint"))
 
 
@@ -52,7 +59,7 @@ def parse_percent(c: Column) -> Column:
     '35.5%' -> 0.355000 and '0.355' -> 0.003550. Rounding the number to 4 places and then
     dividing by 100 is exact, and equals rounding the fraction to 6 places half away from zero.
     """
-    text = strip_blanks(F.regexp_replace(c, "%", ""))
+    text = strip_blanks(drop_chars(c, "%"))
     fraction = (text.try_cast("decimal(14,4)") / F.lit(100)).try_cast(PERCENT_FRACTION)
     return _checked(text, DECIMAL_TEXT, fraction)
 
