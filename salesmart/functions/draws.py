@@ -9,9 +9,11 @@ DEFAULT_SEED = 1
 
 
 def draw_key(seed: int, row_id: Column) -> Column:
-    """A pseudo-random sort key for a row, fixed by the seed and the row's id.
+    """A pseudo-random sort key for a row, fixed by the seed and the row's id, as a bigint.
 
-    md5 of "seed:row_id" depends on nothing but those two values, so a draw ordered by it is the
-    same on any partitioning and can be reproduced by any engine with md5.
+    The first 15 hex digits (60 bits) of md5("seed:row_id") depend on nothing but those two
+    values, so a draw ordered by the key, then by row id, is the same on any partitioning and can
+    be reproduced by any engine with md5. As a bigint it aggregates in hash aggregates.
     """
-    return F.md5(F.concat(F.lit(f"{seed}:"), row_id.cast("string")))
+    digest = F.md5(F.concat(F.lit(f"{seed}:"), row_id.cast("string")))
+    return F.conv(F.substring(digest, 1, 15), 16, 10).cast("bigint")

@@ -11,15 +11,13 @@ from salesmart.schemas import RETAILER_KEY, STRATUM
 def first_row_per_group(df: DataFrame, keys: list[str], order_col: str = "src_order") -> DataFrame:
     """Keep, per distinct `keys` (null equal to null), the row with the smallest `order_col`.
 
-    Written as min(struct(order, row)) rather than a ranking window: the aggregate is combined
-    map-side, so a key that holds a third of the rows shrinks to one row per task before the
-    shuffle, instead of landing whole in one window partition.
+    `order_col` must be unique. The smallest value per group is a hash aggregate combined
+    map-side, so a key holding a third of the rows shrinks to one row per task before the
+    shuffle; the rows themselves are then kept by a semi-join on the unique `order_col`, whose
+    keys spread evenly. No ranking window gathers a group in one task, and no sort is needed.
     """
-    others = [c for c in df.columns if c not in keys and c != order_col]
-    first = df.groupBy(*keys).agg(F.min(F.struct(order_col, *others)).alias("_first"))
-    picked = {order_col: F.col(f"_first.{order_col}"), **{c: F.col(f"_first.{c}") for c in others},
-              **{k: F.col(k) for k in keys}}
-    return first.select(*[picked[c].alias(c) for c in df.columns])
+    firsts = df.groupBy(*keys).agg(F.min(order_col).alias(order_col))
+    return df.join(firsts.select(order_col), order_col, "left_semi").select(*df.columns)
 
 
 def dedup_keep_first(clean: DataFrame, strata: list[str] | None = None) -> DataFrame:

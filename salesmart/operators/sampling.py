@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.draws import DEFAULT_SEED, draw_key
-from salesmart.operators.dedup import dedup_keep_first
+from salesmart.operators.dedup import dedup_keep_first, first_row_per_group
 from salesmart.operators.numbering import with_consecutive_ids
 from salesmart.schemas import STRATUM
 
@@ -32,16 +32,16 @@ def all_present(cols: list[str]) -> Column:
 def stratified_sample(clean: DataFrame, strata: list[str] | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
     """One seeded row from every stratum whose parts are all present.
 
-    The chosen row has the smallest draw key of its stratum: an aggregate with map-side
-    combining, so a hot stratum never gathers in one task.
+    The chosen row has the smallest draw key of its stratum, then the smallest src_order: the
+    smallest key is a map-side combined hash aggregate, the rows holding it are kept by a
+    semi-join on (stratum, key), and the rare ties go to the first-row rule. A hot stratum never
+    gathers in one task.
     """
     strata = strata or STRATUM
-    others = [c for c in clean.columns if c not in strata]
-    drawn = (clean.where(all_present(strata))
-             .withColumn("_draw", draw_key(seed, F.col("src_order")))
-             .groupBy(*strata).agg(F.min(F.struct("_draw", *others)).alias("_pick")))
-    picked = {**{c: F.col(f"_pick.{c}") for c in others}, **{c: F.col(c) for c in strata}}
-    return drawn.select(*[picked[c].alias(c) for c in clean.columns])
+    keyed = clean.where(all_present(strata)).withColumn("_draw", draw_key(seed, F.col("src_order")))
+    best = keyed.groupBy(*strata).agg(F.min("_draw").alias("_draw"))
+    holders = keyed.join(best, [*strata, "_draw"], "left_semi")
+    return first_row_per_group(holders, strata).select(*clean.columns)
 
 
 def unsampled_rows(clean: DataFrame, sample: DataFrame) -> DataFrame:

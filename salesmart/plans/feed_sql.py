@@ -1,7 +1,8 @@
 """DuckDB SQL stating what the feed jobs return, over the data folder's tables as views.
 
 Shared fragments (the cleaned feed, the deduplicated feed, the load's sample) are composed into
-one statement per job. The draw order is md5 of "seed:src_order", the same key the Spark jobs use.
+one statement per job. The draw order is the first 15 hex digits of md5("seed:src_order"),
+then src_order, the same order the Spark jobs use.
 """
 
 from __future__ import annotations
@@ -77,7 +78,7 @@ def _first_per_group(source: str, keys: str) -> str:
 
 
 def _draw(seed: int = 1) -> str:
-    return f"md5('{seed}:' || CAST(src_order AS VARCHAR))"
+    return f"substr(md5('{seed}:' || CAST(src_order AS VARCHAR)), 1, 15)"
 
 
 def _sample_ctes(base_keys: str, min_rows: int = 500) -> str:
