@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.draws import DEFAULT_SEED
 from salesmart.operators import dimensions as dims
+from salesmart.operators.cleaning import clean_feed
 from salesmart.operators.dedup import dedup_keep_first
 from salesmart.operators.facts import drop_unresolved_facts, facts_through_keys, resolve_fact_keys
 from salesmart.operators.numbering import with_consecutive_ids
@@ -43,10 +44,15 @@ class LoadResult:
 
     first_transaction_id: int
     observations: dict[str, Observation] = field(default_factory=dict)
+    malformed: Observation | None = None
 
     def stage_counts(self) -> dict[str, int]:
         return {stage: int(obs.get["n_rows"]) for stage, obs in self.observations.items()}
 
+    def malformed_counts(self) -> dict[str, int]:
+        """Per parsed column, the present cells that could not be read and were loaded as null."""
+        return {c: int(n) for c, n in self.malformed.get.items()} if self.malformed else {}
+
 
 def load_star(warehouse: Warehouse, clean: DataFrame, sample: bool = True, min_rows: int = DEFAULT_MIN_ROWS,
               seed: int = DEFAULT_SEED, on_conflict: str = "update") -> LoadResult:
@@ -94,6 +100,20 @@ def load_star(warehouse: Warehouse, clean: DataFrame, sample: bool = True, min_r
     return LoadResult(first_transaction_id=int(first_id), observations=obs)
 
 
+def load_feed(warehouse: Warehouse, ingested: DataFrame, strict: bool = False, **options) -> LoadResult:
+    """Clean an ingested feed and load it (see `load_star` for the options).
+
+    strict=True fails before any table is written when a present cell cannot be read;
+    otherwise such cells load as null and their counts per column are gathered while the load
+    runs (`LoadResult.malformed_counts`).
+    """
+    malformed = Observation(f"malformed_{uuid.uuid4().hex[:8]}")
+    clean = clean_feed(ingested, on_error="raise" if strict else "null", observation=malformed)
+    result = load_star(warehouse, clean, **options)
+    result.malformed = malformed
+    return result
+
+
 def loaded_facts(warehouse: Warehouse, result: LoadResult) -> DataFrame:
     """The facts one load appended, with their ids (the filter reaches the Parquet scan)."""
     return warehouse.read("sales_transaction").where(F.col("transaction_id") >= result.first_transaction_id)

@@ -96,10 +96,18 @@ class Warehouse:
         self._conform(name, df).write.mode("append").parquet(self.path(name))
 
     def replace(self, name: str, df: DataFrame) -> None:
-        """Replace a table's rows, staging them first so that `df` may read the table itself."""
-        staged = self._staging_path(name)
-        self._conform(name, df).write.mode("overwrite").parquet(staged)
-        self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(staged).write.mode("overwrite").parquet(self.path(name))
+        """Replace a table's rows.
+
+        When the table already has its own folder, `df` may be reading it, so the rows are staged
+        first and then copied over; a table without its own folder yet is written directly.
+        """
+        if self._own(name) is None:
+            self._conform(name, df).write.mode("overwrite").parquet(self.path(name))
+        else:
+            staged = self._staging_path(name)
+            self._conform(name, df).write.mode("overwrite").parquet(staged)
+            self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(staged).write.mode("overwrite").parquet(
+                self.path(name))
         self.seeds.pop(name, None)
 
     def replace_partitions(self, name: str, df: DataFrame, partition_col: str) -> None:

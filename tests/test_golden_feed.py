@@ -198,3 +198,16 @@ def test_header_only_feed_gives_empty_tables(spark, warehouse):
     assert warehouse.read("sales_transaction").count() == 0
     assert lifecycle_rows(warehouse) == {}
     assert daily_sales(warehouse.read("sales_transaction")).count() == 0
+
+
+def test_load_feed_counts_malformed_cells_and_strict_mode_writes_nothing(spark, warehouse):
+    from salesmart.plans.load import load_feed
+
+    lines = [LINES[0].replace("01/02/2021", "31/02/2021", 1), *LINES[1:]]
+    ingested = ingest_feed(read_feed_csv(spark, write_feed(lines)), CSV_FILE_ORDER)
+    with pytest.raises(MalformedFeedError):
+        load_feed(warehouse, ingested, strict=True, min_rows=0)
+    assert warehouse.read("sales_transaction").count() == 0
+    result = load_feed(warehouse, ingested, min_rows=0)
+    assert result.malformed_counts()["invoice_date"] == 1
+    assert sum(result.malformed_counts().values()) == 1
