@@ -54,3 +54,43 @@ def ratio_rounded(num: Column, num_places: int, den: Column, den_places: int, ou
         d = (d * F.lit(10 ** (-shift))).cast(WHOLE)
     units = half_away_quotient(n, d)
     return (units / F.lit(10 ** out_places)).try_cast(out_type)
+
+
+# Bigint fast path. Below these bounds 2|n| + |d| stays inside a bigint, and a double holds an
+# amount's cents exactly, so whole-number rounding needs no BigDecimal arithmetic.
+LONG_SAFE = 2 * 10 ** 18
+CENTS_SAFE_AMOUNT = 10 ** 12
+
+
+def cents_of(amount: Column) -> Column:
+    """A two-place amount as bigint cents, exactly; null when |amount| >= 10**12.
+
+    Below that bound the nearest double to the amount, times 100, lies within a millionth of
+    the whole number of cents, so rounding it recovers the cents exactly.
+    """
+    return F.when(F.abs(amount) < F.lit(CENTS_SAFE_AMOUNT), F.round(amount.cast("double") * 100).cast("bigint"))
+
+
+def long_half_away_quotient(n: Column, d: Column) -> Column:
+    """Bigints n / d rounded half away from zero; null when d is 0 or either is outside +-2e18."""
+    in_range = (n > -LONG_SAFE) & (n < LONG_SAFE) & (d > -LONG_SAFE) & (d < LONG_SAFE) & (d != 0)
+    an = F.when(n < 0, -n).otherwise(n)
+    ad = F.when(d < 0, -d).otherwise(d)
+    q = F.call_function("div", F.lit(2) * an + ad, F.lit(2) * ad)
+    return F.when(in_range, F.when((n < 0) != (d < 0), -q).otherwise(q))
+
+
+def micros_per_unit(cents: Column, units: Column, exact: Column) -> Column:
+    """cents / units in whole millionths, rounded half away from zero, as decimal(38,0).
+
+    `exact` is the same value by the decimal path; it is evaluated only for rows the bigint path
+    cannot take (huge amounts, zero or missing units), since coalesce stops at its first value.
+    """
+    fast = long_half_away_quotient(F.try_multiply(cents, F.lit(10 ** 4)), units)
+    return F.coalesce(fast.cast(WHOLE), exact)
+
+
+def mean_of_micros_to_cents(total_micros: Column, n: Column, out_type: str) -> Column:
+    """The mean of values held in whole millionths, rounded half away from zero to cents."""
+    cents = half_away_quotient(total_micros.cast(WHOLE), (n * F.lit(10 ** 4)).cast(WHOLE))
+    return (cents / F.lit(100)).try_cast(out_type)

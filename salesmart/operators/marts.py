@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.bands import lifecycle_stage
-from salesmart.functions.rounding import ratio_rounded
+from salesmart.functions.rounding import cents_of, mean_of_micros_to_cents, micros_per_unit, ratio_rounded, scaled
 from salesmart.operators.numbering import next_id_after, with_consecutive_ids
 from salesmart.schemas import MONEY
 
@@ -26,20 +26,32 @@ LIFECYCLE_VIEW_COLUMNS = ["product_name", "date_first_sold", "total_units_sold",
                           "lifecycle_stage", "avg_unit_price", "avg_unit_cost"]
 
 
+def _per_unit_exact(amount: Column) -> Column:
+    """amount / units_sold by Spark's decimal division, rounded half away from zero to 6 places.
+
+    With the dividend widened to decimal(38,2) the quotient's type has scale 6, so Spark rounds
+    once to 6 places (after an exact-enough 38-place step): one rounding of the true quotient.
+    """
+    return F.try_divide(amount.cast("decimal(38,2)"), F.col("units_sold")).cast(RATIO)
+
+
 def unit_price() -> Column:
-    """A sale's sales per unit, rounded half away from zero to 6 places; none for zero units."""
-    return ratio_rounded(F.col("total_sales"), 2, F.col("units_sold"), 0, 6, RATIO)
+    """A sale's sales per unit in whole millionths, rounded half away from zero; none for zero units."""
+    exact = scaled(_per_unit_exact(F.col("total_sales")), 6)
+    return micros_per_unit(cents_of(F.col("total_sales")), F.col("units_sold"), exact)
 
 
 def unit_margin() -> Column:
-    """A sale's (sales - units x stored price) per unit, rounded to 6 places; none for zero units."""
-    margin = F.col("total_sales") - F.col("units_sold") * F.col("price_per_unit")
-    return ratio_rounded(margin, 2, F.col("units_sold"), 0, 6, RATIO)
+    """A sale's (sales - units x stored price) per unit in whole millionths; none for zero units."""
+    exact = scaled(_per_unit_exact(F.col("total_sales") - F.col("units_sold") * F.col("price_per_unit")), 6)
+    margin_cents = F.try_subtract(cents_of(F.col("total_sales")),
+                                  F.try_multiply(F.col("units_sold"), cents_of(F.col("price_per_unit"))))
+    return micros_per_unit(margin_cents, F.col("units_sold"), exact)
 
 
 def mean_to_cents(total: Column, n: Column) -> Column:
-    """The mean of 6-place values from their sum and count, rounded half away from zero to cents."""
-    return ratio_rounded(total, 6, n, 0, 2, MONEY)
+    """The mean of per-sale values summed in whole millionths, rounded half away from zero to cents."""
+    return mean_of_micros_to_cents(total, n, MONEY)
 
 
 def total_sales_of(facts: DataFrame) -> Column:
@@ -61,12 +73,14 @@ def sales_with_location_product(facts: DataFrame, location: DataFrame, product:
 
 def _per_product(facts: DataFrame, product: DataFrame) -> DataFrame:
     """Per product id: partial sums of the facts, then the product's price (unsold products absent)."""
-    per_id = facts.groupBy("product_id").agg(
+    # Per-sale ratios are computed once, in the projection, before the aggregate sums them.
+    per_id = facts.select("product_id", "invoice_date", "units_sold", "total_sales",
+                          unit_price().alias("_unit_price")).groupBy("product_id").agg(
         F.min(F.to_date("invoice_date")).alias("date_first_sold"),
         F.sum("units_sold").alias("total_units_sold"),
         F.sum("total_sales").alias("_sales"),
-        F.sum(unit_price()).alias("_unit_price_sum"),
-        F.count(unit_price()).alias("_unit_price_n"),
+        F.sum("_unit_price").alias("_unit_price_sum"),
+        F.count("_unit_price").alias("_unit_price_n"),
         F.count(F.lit(1)).alias("_n_facts"),
     )
     return per_id.join(product.select("product_id", "price_per_unit"), "product_id")
@@ -111,11 +125,13 @@ def product_analytics(facts: DataFrame, product: DataFrame) -> DataFrame:
 
 
 def _per_region(facts: DataFrame, location: DataFrame, product: DataFrame) -> DataFrame:
-    return sales_with_location_product(facts, location, product).groupBy("region").agg(
+    sales = sales_with_location_product(facts, location, product).select(
+        "region", "units_sold", "total_sales", unit_price().alias("_price"), unit_margin().alias("_margin"))
+    return sales.groupBy("region").agg(
         F.sum("total_sales").alias("_sales"),
         F.sum("units_sold").alias("total_units_sold"),
-        F.sum(unit_price()).alias("_price_sum"), F.count(unit_price()).alias("_price_n"),
-        F.sum(unit_margin()).alias("_margin_sum"), F.count(unit_margin()).alias("_margin_n"),
+        F.sum("_price").alias("_price_sum"), F.count("_price").alias("_price_n"),
+        F.sum("_margin").alias("_margin_sum"), F.count("_margin").alias("_margin_n"),
         F.count(F.lit(1)).alias("_n_facts"),
     )
 

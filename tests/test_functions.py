@@ -122,3 +122,24 @@ def test_lifecycle_bounds(spark):
     got = [r[0] for r in df.select(lifecycle_stage(F.col("u"))).collect()]
     assert got == ["Decline", "Introduction", "Introduction", "Growth", "Growth", "Maturity", "Maturity",
                    "Decline", "Introduction"]
+
+
+def py_micros(n_cents: int, units: int):
+    if units == 0:
+        return None
+    q = (2 * abs(n_cents) * 10 ** 4 + abs(units)) // (2 * abs(units))
+    return -q if (n_cents < 0) != (units < 0) else q
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.lists(st.tuples(st.one_of(st.integers(-10 ** 6, 10 ** 8), st.integers(-10 ** 17 + 1, 10 ** 17 - 1)),
+                          st.one_of(st.integers(-50, 5000), st.integers(-10 ** 18, 10 ** 18)),
+                          st.integers(0, 10 ** 7)), min_size=1, max_size=40))
+def test_per_sale_ratios_agree_on_both_paths(spark, rows):
+    from salesmart.operators.marts import unit_margin, unit_price
+
+    df = spark.createDataFrame([(Decimal(t).scaleb(-2), u, Decimal(p).scaleb(-2)) for t, u, p in rows],
+                               "total_sales decimal(18,2), units_sold long, price_per_unit decimal(18,2)")
+    got = [(r[0], r[1]) for r in df.select(unit_price(), unit_margin()).collect()]
+    want = [(py_micros(t, u), py_micros(t - u * p, u) if abs(t - u * p) < 10 ** 36 else None) for t, u, p in rows]
+    assert [(None if a is None else int(a), None if b is None else int(b)) for a, b in got] == want
