@@ -15,7 +15,7 @@ from salesmart.functions.parsing import (
     date_as_timestamp, margin_as_stored, parse_code, parse_day_first_date, parse_money,
     parse_percent, parse_units,
 )
-from salesmart.operators.numbering import with_consecutive_ids
+from salesmart.operators.numbering import data_partitions, with_consecutive_ids
 from salesmart.schemas import CLEAN_FEED_COLUMNS, FEED_RENAMES, FEED_TEXT_COLUMNS
 from salesmart.sources.feed import FILE_ORDER
 
@@ -51,7 +51,8 @@ def ingest_feed(raw: DataFrame, order_cols: list[str] | None = None) -> DataFram
     order_cols = order_cols or FILE_ORDER
     # Numbering comes first: its range exchange spreads the rows over all partitions, so the
     # per-cell work below runs in parallel even when the input arrives in a few large splits.
-    numbered = with_consecutive_ids(raw.select(*order_cols, *FEED_TEXT_COLUMNS), order_cols, "src_order")
+    lines = raw.select(*order_cols, *FEED_TEXT_COLUMNS)
+    numbered = with_consecutive_ids(lines, order_cols, "src_order", partitions=data_partitions(lines))
     return numbered.select("src_order", *[null_tokens_to_null(F.col(c)).alias(c) for c in FEED_TEXT_COLUMNS])
 
 

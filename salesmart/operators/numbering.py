@@ -26,17 +26,21 @@ def with_consecutive_ids(df: DataFrame, order_cols: list[str], id_col: str,
                          start: int | Column = 1, partitions: int | None = None) -> DataFrame:
     """Add `id_col` numbering the rows start, start+1, ... ascending by `order_cols`.
 
+    `partitions` fixes the number of ranges; pass it for tables that grow with the data (see
+    `data_partitions`), and leave it out for small ones, whose ranges adaptive execution merges.
+
     Rows that tie on `order_cols` get distinct ids in an arbitrary order among themselves; they
     are split across partitions by a per-row tiebreak, so a group of equal keys holding a large
     share of the rows still spreads over many tasks. The result does not depend on how the
     input is partitioned. `start` may be a scalar Column, such as a stored maximum plus one.
     """
     spark = df.sparkSession
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [*order_cols, _TIE]
-    ranged = (df.withColumn(_TIE, F.monotonically_increasing_id())
-              .repartitionByRange(n_parts, *keys)
-              .sortWithinPartitions(*keys))
+    keyed = df.withColumn(_TIE, F.monotonically_increasing_id())
+    # Without a fixed count, adaptive execution may merge neighbouring ranges to fit the data;
+    # merged ranges stay contiguous, so the order across partitions is kept.
+    ranged = (keyed.repartitionByRange(partitions, *keys) if partitions else keyed.repartitionByRange(*keys)) \
+        .sortWithinPartitions(*keys)
     # The partition index and the row's place within it, written once and read back, so that the
     # counts and the numbering below see the same placement, and a lost executor rereads files.
     placed_path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/numbering-{uuid.uuid4().hex}"
@@ -56,3 +60,8 @@ def with_consecutive_ids(df: DataFrame, order_cols: list[str], id_col: str,
 def next_id_after(stored: DataFrame, id_col: str) -> Column:
     """A scalar Column: one more than the largest stored id, or 1 for an empty table."""
     return F.coalesce(stored.select(F.max(id_col)).scalar(), F.lit(0)) + F.lit(1)
+
+
+def data_partitions(df: DataFrame) -> int:
+    """The session's shuffle partition count, for numbering a table that grows with the data."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))

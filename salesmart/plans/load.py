@@ -20,7 +20,7 @@ from salesmart.operators import dimensions as dims
 from salesmart.operators.cleaning import clean_feed
 from salesmart.operators.dedup import dedup_keep_first
 from salesmart.operators.facts import drop_unresolved_facts, facts_through_keys, resolve_fact_keys
-from salesmart.operators.numbering import with_consecutive_ids
+from salesmart.operators.numbering import data_partitions, with_consecutive_ids
 from salesmart.operators.sampling import (
     DEFAULT_MIN_ROWS, DRAW_RANK, SAMPLE_PART, load_order_key, representative_sample,
 )
@@ -95,7 +95,8 @@ def load_star(warehouse: Warehouse, clean: DataFrame, sample: bool = True, min_r
     first_id = stored_facts.select(F.coalesce(F.max("transaction_id"), F.lit(0)) + 1).first()[0]
     resolved = drop_unresolved_facts(resolve_fact_keys(
         rows, warehouse.read("retailer"), warehouse.read("product"), warehouse.read("location")))
-    facts = with_consecutive_ids(resolved, ["src_order"], "transaction_id", start=int(first_id))
+    facts = with_consecutive_ids(resolved, ["src_order"], "transaction_id", start=int(first_id),
+                                 partitions=data_partitions(resolved))
     warehouse.append("sales_transaction", _counted(facts.select(*FACT_COLUMNS), obs["written"]))
     return LoadResult(first_transaction_id=int(first_id), observations=obs)
 
