@@ -20,6 +20,7 @@ from salesmart.operators import dimensions as dims
 from salesmart.operators.cleaning import clean_feed
 from salesmart.operators.dedup import dedup_keep_first
 from salesmart.operators.facts import drop_unresolved_facts, facts_through_keys, resolve_fact_keys
+from salesmart.operators.quality import assert_keys_valid, key_violations
 from salesmart.operators.numbering import data_partitions, with_consecutive_ids
 from salesmart.operators.sampling import (
     DEFAULT_MIN_ROWS, DRAW_RANK, SAMPLE_PART, load_order_key, representative_sample,
@@ -55,7 +56,7 @@ class LoadResult:
 
 
 def load_star(warehouse: Warehouse, clean: DataFrame, sample: bool = True, min_rows: int = DEFAULT_MIN_ROWS,
-              seed: int = DEFAULT_SEED, on_conflict: str = "update") -> LoadResult:
+              seed: int = DEFAULT_SEED, on_conflict: str = "update", check_keys: bool = False) -> LoadResult:
     """Load a cleaned feed into the warehouse and return what was written.
 
     sample=True keeps the first row of every full stratum (sales_method, region, state,
@@ -64,6 +65,8 @@ def load_star(warehouse: Warehouse, clean: DataFrame, sample: bool = True, min_r
     incoming price, and inserts only unknown locations; "append" adds one product and one location
     row per loaded row, as the original inserts did, and facts take each key's latest id.
     Facts carry no natural key, so loading the same feed twice stores its facts twice.
+    check_keys=True audits the primary and foreign keys of the dimensions and of the stored plus
+    new facts before the facts are written, and raises instead of writing when any is broken.
     """
     if on_conflict not in ("update", "append"):
         raise ValueError("on_conflict must be 'update' or 'append'")
@@ -97,6 +100,10 @@ def load_star(warehouse: Warehouse, clean: DataFrame, sample: bool = True, min_r
         rows, warehouse.read("retailer"), warehouse.read("product"), warehouse.read("location")))
     facts = with_consecutive_ids(resolved, ["src_order"], "transaction_id", start=int(first_id),
                                  partitions=data_partitions(resolved))
+    if check_keys:
+        assert_keys_valid(key_violations(warehouse.read("retailer"), warehouse.read("product"),
+                                         warehouse.read("location"),
+                                         stored_facts.unionByName(facts.select(*FACT_COLUMNS))))
     warehouse.append("sales_transaction", _counted(facts.select(*FACT_COLUMNS), obs["written"]))
     return LoadResult(first_transaction_id=int(first_id), observations=obs)
 

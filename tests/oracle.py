@@ -24,7 +24,7 @@ def _norm(v):
     if v is None:
         return None
     if isinstance(v, decimal.Decimal):
-        return format(v.normalize(), "f") if v == v.to_integral_value() else format(v.normalize(), "f")
+        return format(v.normalize(), "f")
     if isinstance(v, float):
         return repr(v)
     if isinstance(v, dt.datetime):

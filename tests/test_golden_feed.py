@@ -211,3 +211,31 @@ def test_load_feed_counts_malformed_cells_and_strict_mode_writes_nothing(spark,
     result = load_feed(warehouse, ingested, min_rows=0)
     assert result.malformed_counts()["invoice_date"] == 1
     assert sum(result.malformed_counts().values()) == 1
+
+
+def test_key_audit_blocks_a_fact_write_that_breaks_keys(spark, warehouse):
+    from salesmart.operators.quality import KeyViolationError
+
+    load_star(warehouse, cleaned(spark, LINES), min_rows=0, check_keys=True)
+    broken = warehouse.read("sales_transaction").limit(1).withColumn("product_id", F.lit(999).cast("long"))
+    warehouse.append("sales_transaction", spark.createDataFrame(broken.collect(), broken.schema))
+    with pytest.raises(KeyViolationError):
+        load_star(warehouse, cleaned(spark, LINES), min_rows=0, check_keys=True)
+    assert warehouse.read("sales_transaction").count() == 9
+
+
+def test_adding_new_sales_as_a_dataframe_matches_the_stored_upkeep(spark, warehouse):
+    from salesmart.plans.maintenance import add_new_sales
+
+    load_star(warehouse, cleaned(spark, LINES[:5]), min_rows=0)
+    rebuild_daily_summary(warehouse)
+    before = warehouse.read("daily_sales_summary")
+    before = spark.createDataFrame(before.collect(), before.schema)
+    second = load_star(warehouse, cleaned(spark, LINES[5:]), min_rows=0)
+    batch = warehouse.read("sales_transaction").where(F.col("transaction_id") >= second.first_transaction_id)
+    batch = spark.createDataFrame(batch.collect(), batch.schema)
+    added = sorted(map(tuple, add_new_sales(before, batch).collect()))
+    assert added == sorted(map(tuple, daily_sales(warehouse.read("sales_transaction")).collect()))
+    assert added == sorted(map(tuple, update_daily_summary(warehouse, batch).collect()))
+    known = sorted(map(tuple, add_new_sales(before, batch, new_dates="ignore").collect()))
+    assert [d for d, _ in known] == sorted(r.sale_date for r in before.collect())
