@@ -95,7 +95,7 @@ def product_upsert(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 
 
 def product_append_rows(stored: DataFrame, rows: DataFrame, load_order: Column) -> DataFrame:
-    """The as-written insert: one new product row per row with a name, ids in load order."""
+    """Append inserts: one new product row per row with a name, ids in load order; no merging."""
     named = rows.where(F.col("product_name").isNotNull()).select(
         "product_name", "price_per_unit", load_order.alias("_load_order"))
     added = with_consecutive_ids(named, ["_load_order"], "product_id", start=next_id_after(stored, "product_id"))
@@ -108,7 +108,7 @@ def product_append(stored: DataFrame, rows: DataFrame, load_order: Column) -> Da
 
 
 def location_append_rows(stored: DataFrame, rows: DataFrame, load_order: Column) -> DataFrame:
-    """The as-written insert: one new location row per row with a full location, ids in load order."""
+    """Append inserts: one new location row per row with a full location, ids in load order."""
     located = rows.where(all_present(LOCATION_KEY)).select(*LOCATION_KEY, load_order.alias("_load_order"))
     added = with_consecutive_ids(located, ["_load_order"], "location_id", start=next_id_after(stored, "location_id"))
     return added.select(*LOCATION_COLUMNS)

@@ -5,7 +5,7 @@ product_id before joining the product table (one row per product rather than per
 region mart needs each sale's product price for its margin, so there the dimension-sized
 tables join first, normally as map-side broadcast joins, and one aggregate follows.
 
-Notes on meaning, kept from the warehouse's original definitions: "cost" is the stored selling
+Definitions: "cost" is the stored selling
 price, so profit can be zero or negative; averages are unweighted means of per-sale ratios; a
 market share's denominator covers every stored sale, including sales the joins drop.
 """

@@ -7,6 +7,6 @@ from salesmart.plans.feed_sql import FEED_SQL
 from salesmart.plans.mart_sql import SQL as MART_SQL
 
 
-def reference_sql() -> dict[str, str]:
+def expected_sql() -> dict[str, str]:
     """Job name to a DuckDB statement giving the same rows."""
     return {**FEED_SQL, **DIMENSION_AND_LOAD_SQL, **MART_SQL}

@@ -63,7 +63,7 @@ def load_star(warehouse: Warehouse, clean: DataFrame, sample: bool = True, min_r
     product_name), topped up with seeded rows to at least `min_rows`; sample=False loads every
     cleaned row. on_conflict="update" keeps one product row per name and gives known names the
     incoming price, and inserts only unknown locations; "append" adds one product and one location
-    row per loaded row, as the original inserts did, and facts take each key's latest id.
+    row per loaded row without merging, and facts take each key's latest id.
     Facts carry no natural key, so loading the same feed twice stores its facts twice.
     check_keys=True audits the primary and foreign keys of the dimensions and of the stored plus
     new facts before the facts are written, and raises instead of writing when any is broken.

@@ -1,4 +1,4 @@
-"""Comparing a Spark job's rows with DuckDB rows from the job's reference SQL."""
+"""Comparing a Spark job's rows with DuckDB rows from the job's expected SQL."""
 
 from __future__ import annotations
 

@@ -7,16 +7,16 @@ import os
 import pytest
 
 from salesmart.plans.catalog import JOBS
-from salesmart.plans.reference_sql import reference_sql
-from tests.oracle import compare, duckdb_rows
+from salesmart.plans.expected_sql import expected_sql
+from tests.sql_check import compare, duckdb_rows
 
-SQL = reference_sql()
+SQL = expected_sql()
 # Jobs checked on the small copy with nulls, repeated rows and repeated keys as well.
 ODD_CHECKED = ["feed_ingest", "feed_clean", "feed_validation", "dedup_keep_first", "representative_sample",
                "key_violations", "market_performance", "product_analytics", "daily_sales_incremental"]
 
 
-def test_every_job_has_reference_sql():
+def test_every_job_has_expected_sql():
     assert sorted(SQL) == sorted(JOBS)
 
 
