@@ -25,6 +25,7 @@ from salesmart.operators.numbering import data_partitions, with_consecutive_ids
 from salesmart.operators.sampling import (
     DEFAULT_MIN_ROWS, DRAW_RANK, SAMPLE_PART, load_order_key, representative_sample,
 )
+from salesmart.plans.concurrency import run_side_by_side
 from salesmart.schemas import FACT_COLUMNS
 from salesmart.sources.warehouse import Warehouse
 
@@ -86,13 +87,24 @@ def load_star(warehouse: Warehouse, clean: DataFrame, sample: bool = True, min_r
             obs.pop(stage)
 
     retailer, product, location = (warehouse.read(t) for t in ("retailer", "product", "location"))
-    warehouse.replace("retailer", dims.retailer_insert_new(retailer, retailer_rows))
-    if on_conflict == "update":
-        warehouse.replace("product", dims.product_upsert(product, dims.incoming_products(rows, load_order)))
-        warehouse.replace("location", dims.location_upsert(location, rows))
-    else:
-        warehouse.append("product", dims.product_append_rows(product, rows, load_order))
-        warehouse.append("location", dims.location_append_rows(location, rows, load_order))
+
+    def write_retailer() -> None:
+        warehouse.replace("retailer", dims.retailer_insert_new(retailer, retailer_rows))
+
+    def write_product() -> None:
+        if on_conflict == "update":
+            warehouse.replace("product", dims.product_upsert(product, dims.incoming_products(rows, load_order)))
+        else:
+            warehouse.append("product", dims.product_append_rows(product, rows, load_order))
+
+    def write_location() -> None:
+        if on_conflict == "update":
+            warehouse.replace("location", dims.location_upsert(location, rows))
+        else:
+            warehouse.append("location", dims.location_append_rows(location, rows, load_order))
+
+    # The three dimensions are independent of each other; all are written before any fact.
+    run_side_by_side(write_retailer, write_product, write_location)
 
     stored_facts = warehouse.read("sales_transaction")
     first_id = stored_facts.select(F.coalesce(F.max("transaction_id"), F.lit(0)) + 1).first()[0]

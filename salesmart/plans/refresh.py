@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from salesmart.operators.marts import daily_sales, market_snapshot, product_analytics
+from salesmart.plans.concurrency import run_side_by_side
 from salesmart.sources.warehouse import Warehouse
 
 
@@ -49,14 +50,15 @@ def rebuild_daily_summary(warehouse: Warehouse) -> Observation:
 
 
 def refresh_marts(warehouse: Warehouse, snapshot_date: str) -> DataFrame:
-    """Rebuild the product mart, the region snapshot for the date and the daily summary.
+    """Rebuild the product mart, the region snapshot for the date and the daily summary, side by side.
 
     Returns (table_name, n_rows) with the rows each write stored, counted while writing.
     """
-    counts = {
-        "product_analytics": refresh_product_mart(warehouse),
-        "market_performance": append_market_snapshot(warehouse, snapshot_date),
-        "daily_sales_summary": rebuild_daily_summary(warehouse),
-    }
+    product, region, daily = run_side_by_side(
+        lambda: refresh_product_mart(warehouse),
+        lambda: append_market_snapshot(warehouse, snapshot_date),
+        lambda: rebuild_daily_summary(warehouse),
+    )
+    counts = {"product_analytics": product, "market_performance": region, "daily_sales_summary": daily}
     rows = [(name, int(obs.get["n_rows"])) for name, obs in counts.items()]
     return warehouse.spark.createDataFrame(rows, "table_name string, n_rows bigint")
