@@ -111,7 +111,13 @@ class Warehouse:
         self.seeds.pop(name, None)
 
     def replace_partitions(self, name: str, df: DataFrame, partition_col: str) -> None:
-        """Overwrite only the partitions `df` holds rows for; other partitions stay untouched."""
+        """Overwrite only the partitions `df` holds rows for; other partitions stay untouched.
+
+        As with `replace`, rows are staged first only when the table has its own folder already.
+        """
+        if self._own(name) is None and name not in self.seeds:
+            self._conform(name, df).write.mode("overwrite").partitionBy(partition_col).parquet(self.path(name))
+            return
         staged = self._staging_path(name)
         self._conform(name, df).write.mode("overwrite").partitionBy(partition_col).parquet(staged)
         self.materialize(name)
