@@ -116,3 +116,29 @@ def test_reconciled_totals_agree(spark, data_root):
     kept = facts.join(stored(spark, os.path.join(data_root, "sf0.01"), "product_dim"), "product_id")
     assert rows["product_mart"].n_facts == kept.count()
     assert rows["product_mart"].total_sales == kept.agg(F.sum("total_sales")).first()[0]
+
+
+def test_csv_lines_of_several_files_are_numbered_in_file_then_line_order(spark):
+    # Two invented feed files; names sort by delivery date.
+    header = ("Retailer,Retailer ID,Invoice Date,Region,State,City,Product,Price per Unit,Units Sold,Total Sales,"
+              "Operating Profit,Operating Margin,Sales Method")
+    folder = tempfile.mkdtemp(prefix="salesmart-test-csv-")
+    for name, first in (("sales_20210102.csv", 4), ("sales_20210101.csv", 1)):
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as fh:
+            fh.write(header + "\n")
+            for i in range(first, first + 3):
+                fh.write(f"R,{i},01/01/2021,East,NY,Albany,P{i},$1.00,1,$1.00,$0.10,10%,Online\n")
+    rows = clean_feed(ingest_feed(read_feed_csv(spark, folder), CSV_FILE_ORDER)).collect()
+    assert sorted((r.src_order, r.retailer_id) for r in rows) == [(i, i) for i in range(1, 7)]
+
+
+def test_seeded_warehouse_reads_seeds_and_copies_them_on_first_append(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.001")
+    wh = stored_warehouse(spark, data_dir, "test-seeds")
+    facts = stored(spark, data_dir, "sale_facts")
+    assert wh.read("sales_transaction").count() == facts.count()
+    batch = stored(spark, data_dir, "new_sale_facts")
+    fact_append(wh, batch)
+    assert wh.read("sales_transaction").count() == facts.count() + batch.count()
+    assert stored(spark, data_dir, "sale_facts").count() == facts.count()
+    assert wh.read("product_analytics").count() == 0
