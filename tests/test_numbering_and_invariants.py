@@ -102,7 +102,8 @@ def test_incremental_summary_and_stream_equal_a_rebuild(spark, data_root):
     run_daily_sales_stream(spark, facts, summary, checkpoint)
     run_daily_sales_stream(spark, facts, summary, checkpoint)  # a restart with nothing new adds nothing
     fact_append(stream_wh, batch)
-    run_daily_sales_stream(spark, facts, summary, checkpoint)
+    fact_append(stream_wh, batch.limit(0))
+    run_daily_sales_stream(spark, facts, summary, checkpoint, max_files_per_trigger=1)
     assert sorted(map(tuple, read_summary(spark, summary).collect())) == rebuilt
 
 
