@@ -36,13 +36,20 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the cluster's shared checkpoint folder, from `spark.checkpoint.dir`.
 
     Only a local session without the setting gets a fresh folder of its own; a cluster session
-    must name a shared folder, because executors and restarts have to see the same files.
+    must name a shared folder, because executors and restarts have to see the same files. A
+    session without a SparkContext (Spark Connect) must have the setting.
     """
-    sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        if not configured:
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        return configured
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    configured = configured or sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir()
@@ -55,8 +62,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 def scratch_root(spark: SparkSession, label: str = "run") -> str:
     """A new, unique folder under the shared checkpoint folder for one job's tables."""
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
-        "spark.checkpoint.dir", None)
+    base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = os.path.dirname(ensure_checkpoint_dir(spark).rstrip("/"))
     return f"{base.rstrip('/')}/salesmart-{label}-{uuid.uuid4().hex[:12]}"
