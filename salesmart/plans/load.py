@@ -21,7 +21,6 @@ from salesmart.operators.cleaning import clean_feed
 from salesmart.operators.dedup import dedup_keep_first
 from salesmart.operators.facts import drop_unresolved_facts, facts_through_keys, resolve_fact_keys
 from salesmart.operators.quality import assert_keys_valid, key_violations
-from salesmart.operators.numbering import data_partitions, with_consecutive_ids
 from salesmart.operators.sampling import (
     DEFAULT_MIN_ROWS, DRAW_RANK, SAMPLE_PART, load_order_key, representative_sample,
 )
@@ -110,8 +109,9 @@ def load_star(warehouse: Warehouse, clean: DataFrame, sample: bool = True, min_r
     first_id = stored_facts.select(F.coalesce(F.max("transaction_id"), F.lit(0)) + 1).first()[0]
     resolved = drop_unresolved_facts(resolve_fact_keys(
         rows, warehouse.read("retailer"), warehouse.read("product"), warehouse.read("location")))
-    facts = with_consecutive_ids(resolved, ["src_order"], "transaction_id", start=int(first_id),
-                                 partitions=data_partitions(resolved))
+    # src_order is unique within a load, so offsetting it past the stored maximum gives new,
+    # increasing fact ids without another pass over the rows (gaps mark lines not loaded).
+    facts = resolved.withColumn("transaction_id", F.lit(int(first_id) - 1) + F.col("src_order"))
     if check_keys:
         assert_keys_valid(key_violations(warehouse.read("retailer"), warehouse.read("product"),
                                          warehouse.read("location"),
