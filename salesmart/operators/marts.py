@@ -174,9 +174,14 @@ def market_performance(facts: DataFrame, location: DataFrame, product: DataFrame
 
 def market_snapshot(facts: DataFrame, location: DataFrame, product: DataFrame, snapshot_date: str,
                     history: DataFrame | None = None) -> DataFrame:
-    """The region mart stamped with its snapshot date, ids continuing after the stored history."""
-    mart = market_performance(facts, location, product).withColumn("snapshot_date", F.to_date(F.lit(snapshot_date)))
-    start = next_id_after(history, "market_performance_id") if history is not None else 1
+    """The region mart stamped with its snapshot date, ids continuing after the stored history.
+
+    Ids continue after the other dates' rows, so rerunning a date reproduces its rows exactly.
+    """
+    day = F.to_date(F.lit(snapshot_date))
+    mart = market_performance(facts, location, product).withColumn("snapshot_date", day)
+    others = history.where(~F.col("snapshot_date").eqNullSafe(day)) if history is not None else None
+    start = next_id_after(others, "market_performance_id") if others is not None else 1
     numbered = with_consecutive_ids(mart, ["region"], "market_performance_id", start=start)
     return numbered.select("market_performance_id", "region", *MART_MEASURES, "snapshot_date")
 

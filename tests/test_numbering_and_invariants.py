@@ -143,3 +143,17 @@ def test_seeded_warehouse_reads_seeds_and_copies_them_on_first_append(spark, dat
     assert wh.read("sales_transaction").count() == facts.count() + batch.count()
     assert stored(spark, data_dir, "sale_facts").count() == facts.count()
     assert wh.read("product_analytics").count() == 0
+
+
+def test_refreshing_marts_twice_changes_nothing(spark, data_root):
+    from salesmart.plans.refresh import refresh_marts
+
+    wh = stored_warehouse(spark, os.path.join(data_root, "sf0.001"), "test-refresh")
+    tables = ("product_analytics", "market_performance", "daily_sales_summary")
+    first_counts = sorted(map(tuple, refresh_marts(wh, "2021-12-31").collect()))
+    first = {t: sorted(map(tuple, wh.read(t).collect())) for t in tables}
+    assert sorted(map(tuple, refresh_marts(wh, "2021-12-31").collect())) == first_counts
+    assert {t: sorted(map(tuple, wh.read(t).collect())) for t in tables} == first
+    refresh_marts(wh, "2022-01-31")
+    ids = [r.market_performance_id for r in wh.read("market_performance").collect()]
+    assert len(ids) == len(set(ids)) == 2 * len(first["market_performance"])
