@@ -1,4 +1,4 @@
-"""DuckDB SQL stating what the dimension, key and load jobs return.
+"""DuckDB SQL stating what the dimension and key jobs return, and the load fragments they share.
 
 Built on the feed fragments: `sample` holds the load's rows with sample_part (0 base, 1 added)
 and draw_rank. New dimension rows are numbered after the stored maximum in natural-key order,
@@ -8,7 +8,6 @@ and appended product rows in load order, as the Spark jobs number them.
 from __future__ import annotations
 
 from salesmart.plans.feed_sql import CLEAN_CTE, SAMPLE_CTES
-from salesmart.plans.mart_sql import lifecycle_view, region_mart
 
 # Ascending load order of sample rows: base rows by stratum, then added rows by draw rank.
 LOAD_ORDER = ("sample_part, CASE WHEN sample_part = 0 THEN sales_method END NULLS FIRST, "
@@ -91,7 +90,7 @@ FULL_LOAD_CTES = (f"{CLEAN_CTE}, " + _dimension_ctes("clean", "clean", "src_orde
                   + f", {_key_maps('retailer_', 'product_', 'location_')}, "
                   + "resolved AS (" + _RESOLVED.format(rows="clean") + "), " + LOADED_CTE)
 
-_READ_BACK = (
+READ_BACK = (
     "SELECT r.retailer_id, r.retailer_name, p.product_name, p.price_per_unit AS product_price, l.region, l.state, "
     "l.city, f.invoice_date, f.units_sold, f.total_sales, f.operating_profit, f.operating_margin, f.sales_method "
     "FROM loaded f LEFT JOIN retailer_ r ON f.retailer_entry_id = r.retailer_entry_id "
@@ -135,30 +134,6 @@ KEY_VIOLATION_COUNTS_SQL = " UNION ALL ".join([
     _fk("location_id", "location_dim", "location_id", "fact_location_fk"),
 ])
 
-FIRST_LOAD_FACTS_SQL = f"WITH {FIRST_LOAD_CTES} {_READ_BACK}"
-FULL_LOAD_FACTS_SQL = f"WITH {FULL_LOAD_CTES} {_READ_BACK}"
-INCREMENTAL_LOAD_FACTS_SQL = (
-    f"WITH {INCREMENTAL_LOAD_CTES} SELECT f.retailer_entry_id, f.product_id, f.location_id, p.product_name, l.region, "
-    "l.state, l.city, f.invoice_date, f.units_sold, f.total_sales, f.operating_profit, f.operating_margin, "
-    "f.sales_method FROM loaded f JOIN product_ p ON f.product_id = p.product_id "
-    "JOIN location_ l ON f.location_id = l.location_id")
-RELOAD_TABLE_COUNTS_SQL = (
-    f"WITH {FIRST_LOAD_CTES} SELECT 'retailer' AS table_name, CAST(count(*) AS BIGINT) AS n_rows FROM retailer_ "
-    "UNION ALL SELECT 'product', count(*) FROM product_ UNION ALL SELECT 'location', count(*) FROM location_ "
-    "UNION ALL SELECT 'sales_transaction', 2 * count(*) FROM loaded")
-FACTS_AFTER_APPEND_SQL = "SELECT * FROM sale_facts UNION ALL SELECT * FROM new_sale_facts"
-LOAD_STAGE_COUNTS_SQL = (
-    f"WITH {FIRST_LOAD_CTES} SELECT 'read' AS stage, CAST(count(*) AS BIGINT) AS n_rows FROM feed_rows UNION ALL "
-    "SELECT 'deduplicated', count(*) FROM dedup UNION ALL SELECT 'sampled', count(*) FROM sample UNION ALL "
-    "SELECT 'written', count(*) FROM loaded")
-_ENLARGED_FACTS = ("(SELECT retailer_entry_id, product_id, location_id, invoice_date, units_sold, total_sales FROM "
-                   "sale_facts UNION ALL SELECT retailer_entry_id, product_id, location_id, invoice_date, units_sold, "
-                   "total_sales FROM loaded)")
-FEED_REGION_MART_SQL = f"WITH {FIRST_LOAD_CTES} {region_mart('loaded', 'location_', 'product_')}"
-FEED_LIFECYCLE_VIEW_SQL = f"WITH {FULL_LOAD_CTES} {lifecycle_view('loaded', 'product_')}"
-ENLARGED_LIFECYCLE_VIEW_SQL = f"WITH {INCREMENTAL_LOAD_CTES} {lifecycle_view(_ENLARGED_FACTS, 'product_')}"
-ENLARGED_REGION_MART_SQL = f"WITH {INCREMENTAL_LOAD_CTES} {region_mart(_ENLARGED_FACTS, 'location_', 'product_')}"
-
 SQL = {
     "retailer_dimension_build": RETAILER_FIRST_BUILD_SQL,
     "product_dimension_build": PRODUCT_FIRST_BUILD_SQL,
@@ -174,14 +149,4 @@ SQL = {
     "resolve_fact_keys": FACT_KEYS_FROM_STORED_SQL,
     "drop_unresolved_facts": RESOLVED_FACTS_KEPT_SQL,
     "key_violations": KEY_VIOLATION_COUNTS_SQL,
-    "star_first_load": FIRST_LOAD_FACTS_SQL,
-    "star_full_load": FULL_LOAD_FACTS_SQL,
-    "star_incremental_load": INCREMENTAL_LOAD_FACTS_SQL,
-    "star_reload_same_feed": RELOAD_TABLE_COUNTS_SQL,
-    "fact_append": FACTS_AFTER_APPEND_SQL,
-    "load_stage_counts": LOAD_STAGE_COUNTS_SQL,
-    "feed_to_market_performance": FEED_REGION_MART_SQL,
-    "feed_to_product_lifecycle": FEED_LIFECYCLE_VIEW_SQL,
-    "incremental_load_lifecycle": ENLARGED_LIFECYCLE_VIEW_SQL,
-    "incremental_load_market_view": ENLARGED_REGION_MART_SQL,
 }
