@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import decontamination, mixing, secret_scan, simhash, toxicity
-from salesmart.llm.common import read_corpus
+from salesmart.llm import (decontamination, mixing, neighbours, pii, quality_rules, secret_scan, simhash, token_counts, toxicity,
+                           warc)
+from salesmart.llm.common import materialize, read_corpus
 
 
 def _fold(id_col: str, folds: int) -> Column:
@@ -56,3 +59,40 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint and the group of near copies it belongs to."""
     groups = simhash.near_duplicate_groups(read_corpus(spark, data_dir, "documents"))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def token_totals(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
+    """How many tokens each document has, under a vocabulary file (by default the one in TOKENIZER_DIR)."""
+    vocabulary = token_counts.read_vocabulary(model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return read_corpus(spark, data_dir, "documents").select(
+        "doc_id", token_counts.token_count(F.col("text"), vocabulary).alias("n_tokens"))
+
+
+def pii_surrogates(spark: SparkSession, data_dir: str, key: str = "set a secret of your own") -> DataFrame:
+    """All documents with personal data replaced by keyed surrogates."""
+    return pii.replace_pii(read_corpus(spark, data_dir, "documents"), key.encode())
+
+
+def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth embedding."""
+    vectors = read_corpus(spark, data_dir, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality by a few rules, learned without the labels of one fold in five."""
+    held_out = _fold("doc_id", 5) == 0
+    stats = materialize(read_corpus(spark, data_dir, "documents").select(
+        "doc_id", quality_rules.statistics(F.col("text")).alias("stats")), "quality")
+    model = quality_rules.train(stats, read_corpus(spark, data_dir, "labels").where(~held_out))
+    return (stats.select("doc_id", held_out.alias("held_out"), model.score("stats").alias("score"))
+            .withColumn("predicted", (F.col("score") >= quality_rules.THRESHOLD).cast("int")))
+
+
+def archive_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages as WARC records and list what the archives hold for each."""
+    def page(urn: str) -> Column:
+        return F.substring_index(urn, ":", -1).cast("long")
+
+    return warc.archived_pages(read_corpus(spark, data_dir, "pages")).select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"))

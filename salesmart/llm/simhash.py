@@ -108,9 +108,9 @@ def plan_masks(n: int, both: np.ndarray, max_distance: int) -> list[int]:
     """
     p = np.diag(both) / max(n, 1)
     agree = p * p + (1 - p) * (1 - p)  # the chance that two fingerprints share a bit's value
-    best: tuple[float, list[int]] = (math.inf, [])
-    for parts in range(1, min(max_distance + 1, 8) + 1):
-        plans = {0: (0.0, [])}  # differences covered so far -> cost, masks
+    best: tuple[float, list] = (math.inf, [])
+    for parts in range(2, min(max_distance + 1, 8) + 1):
+        plans = {0: (0.0, [])}  # differences covered so far -> cost, (part, threshold) pairs
         for bits in _correlated_parts(n, both, parts):
             left_out = np.zeros(4)  # by number of bits left out: summed chance that the others agree
             left_out[0] = 1
@@ -120,14 +120,13 @@ def plan_masks(n: int, both: np.ndarray, max_distance: int) -> list[int]:
             grown = dict(plans)  # a part may go unused
             for t in range(min(3, max_distance, len(bits) - 1) + 1):
                 cost = ROW_COST * n * math.comb(len(bits), t) + PAIR_COST * n * n / 2 * left_out[t]
-                for covered, (so_far, masks) in plans.items():
+                for covered, (so_far, chosen) in plans.items():
                     total = min(covered + t + 1, max_distance + 1)
                     if so_far + cost < grown.get(total, (math.inf,))[0]:
-                        kept = [sum(1 << b for b in bits if b not in out) for out in combinations(bits, t)]
-                        grown[total] = (so_far + cost, masks + kept)
+                        grown[total] = (so_far + cost, [*chosen, (bits, t)])
             plans = grown
         best = min(best, plans.get(max_distance + 1, best), key=lambda x: x[0])
-    return best[1]
+    return [sum(1 << b for b in bits if b not in out) for bits, t in best[1] for out in combinations(bits, t)]
 
 
 def _linked(prints: np.ndarray, max_distance: int) -> Iterator[tuple[int, np.ndarray]]:
