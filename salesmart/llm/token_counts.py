@@ -61,9 +61,9 @@ class PieceCounter:
         return pieces[-1]
 
     def count(self, text: str | None) -> int:
-        """Pieces of a whole text; every space starts a word. Null and empty texts have none."""
-        total = 0
-        for word in re.findall(f"{SPACE}[^{SPACE}]*", SPACE + text.replace(" ", SPACE)) if text else ():
+        """Pieces of a whole text. Every space starts a word, and so does the text itself; an empty one has none."""
+        total, text = 0, (text or "").replace(" ", SPACE)
+        for word in re.findall(f"{SPACE}[^{SPACE}]*", text if text.startswith(SPACE) else SPACE + text) if text else ():
             found = self.words.get(word)
             if found is None:
                 found = self.word_pieces(word)
