@@ -38,8 +38,6 @@ PATTERNS = {
     "name": rf"(?<!\w)(?:{_TITLE})\.? ([^\W\d_]+(?:[ -][A-ZÀ-ÞА-Я][^\W\d_]+)?)",
 }
 _COMPILED = [(kind, re.compile(pattern, re.ASCII if kind != "name" else 0)) for kind, pattern in PATTERNS.items()]
-# Cheap test that every text with an entity passes: an @, a digit, or a title.
-HINT = rf"[@0-9]|{_TITLE}"
 
 
 def _checksum_holds(digits: str) -> bool:
@@ -137,7 +135,11 @@ def replace_pii(documents: DataFrame, key: bytes, id_col: str = "doc_id", text_c
         return pd.Series([text_entities(t) for t in texts])
 
     text = F.col(text_col)
-    hinted = F.coalesce(text.rlike(HINT), F.lit(False))
+    # Every text with an entity passes this cheap test.
+    hinted = text.rlike("[@0-9]")
+    for title in TITLES["f"] + TITLES["m"]:
+        hinted |= text.contains(title)
+    hinted = F.coalesce(hinted, F.lit(False))
     # A text is known by its hash, so repeated rows and ids need no key of their own.
     digest = F.sha2(text, 256)
     found = materialize(documents.where(hinted).select(text.alias("text")).select(F.sha2("text", 256).alias("_digest"),

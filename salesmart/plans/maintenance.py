@@ -14,9 +14,9 @@ from pyspark.sql import types as T
 
 from salesmart.operators.marts import daily_sales
 from salesmart.schemas import MONEY
-from salesmart.sources.warehouse import Warehouse
+from salesmart.sources.warehouse import UPKEEP_TABLES, Warehouse
 
-INCREMENTS = "daily_sales_increments"
+INCREMENTS, COVERED = UPKEEP_TABLES
 INCREMENTS_SCHEMA = T.StructType([
     T.StructField("sale_date", T.DateType(), True),
     T.StructField("total_daily_sales", MONEY, True),
@@ -59,10 +59,23 @@ def _read_increments(warehouse: Warehouse) -> DataFrame:
 
 
 def reset_daily_increments(warehouse: Warehouse) -> None:
-    """Make the stored summary the base that later increments add to."""
+    """Make the stored summary, rebuilt from all facts, the base that later increments add to.
+
+    Batches applied before are part of those facts: they are remembered, so a replay skips them.
+    """
     base = warehouse.read("daily_sales_summary").withColumn("batch_id", F.lit(BASE_BATCH))
     staged = warehouse.stage("daily_base", base)
-    staged.write.mode("overwrite").partitionBy("batch_id").parquet(warehouse.path(INCREMENTS))
+    if warehouse.has_folder(INCREMENTS):
+        applied = _read_increments(warehouse).select("batch_id").distinct().where(F.col("batch_id") != BASE_BATCH)
+        warehouse.stage("daily_applied", applied).write.mode("append").parquet(warehouse.path(COVERED))
+    (staged.write.option("partitionOverwriteMode", "static").mode("overwrite")
+     .partitionBy("batch_id").parquet(warehouse.path(INCREMENTS)))
+
+
+def _is_covered(warehouse: Warehouse, batch_id: str) -> bool:
+    """Whether the last rebuild already holds the batch."""
+    return warehouse.has_folder(COVERED) and not warehouse.spark.read.schema("batch_id string").parquet(
+        warehouse.path(COVERED)).where(F.col("batch_id") == batch_id).isEmpty()
 
 
 def update_daily_summary(warehouse: Warehouse, new_facts: DataFrame, batch_id: str | None = None,
@@ -74,6 +87,8 @@ def update_daily_summary(warehouse: Warehouse, new_facts: DataFrame, batch_id: s
     batch_id = batch_id or batch_id_of(new_facts)
     if new_dates not in ("insert", "ignore"):
         raise ValueError("new_dates must be 'insert' or 'ignore'")
+    if _is_covered(warehouse, batch_id):
+        return warehouse.read("daily_sales_summary")
     delta = daily_sales(new_facts)
     if new_dates == "ignore":
         # Days the summary holds without this batch; sales on other days and on null days are lost.

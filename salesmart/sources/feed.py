@@ -27,9 +27,10 @@ def read_feed_csv(spark: SparkSession, paths: str | list[str], multi_line: bool
     An explicit CSV schema would bind by position, so the header is read instead and each
     column selected by name. Quoted commas are handled by the CSV reader. CSV has no row
     index, so file order is kept as CSV_FILE_ORDER: within one split, rows are read in order.
+    Files read together must list their columns in the same order; Spark refuses them otherwise.
     """
     raw = (spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line)
-           .option("inferSchema", False).csv(paths))
+           .option("inferSchema", False).option("enforceSchema", False).csv(paths))
     missing = [h for h in CSV_HEADER_TO_FEED if h not in raw.columns]
     if missing:
         raise ValueError(f"feed files lack the columns {missing}")

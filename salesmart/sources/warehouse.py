@@ -1,8 +1,8 @@
 """The warehouse: typed Parquet tables under one root folder.
 
 Parquet tables accept appends and whole overwrites but no row-level updates, so an upsert is
-computed as a new table, written to a staging folder first and then copied over the table. A
-table is never overwritten while the same job still reads it, and dimensions are written before
+written in full beside the old table and then swapped in by renaming. A crash before the swap
+leaves the old table, and one during it is mended by the next read. Dimensions are written before
 the facts that refer to them, so an interrupted load leaves no fact with a dangling key.
 """
 
@@ -22,6 +22,9 @@ MARKET_PENETRATION_VIEW = "market_penetration_sales_performance"
 
 TABLE_SCHEMAS = {**schemas.WAREHOUSE_TABLES, "daily_sales_summary": schemas.DAILY_SALES_SUMMARY}
 
+# What the daily summary's upkeep has stored beside the tables.
+UPKEEP_TABLES = ("daily_sales_increments", "daily_sales_covered_batches")
+
 
 class Warehouse:
     """The star schema, marts and daily summary stored as Parquet folders under `root`.
@@ -36,6 +39,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.seeds = dict(seeds or {})
+        self._views = False
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -46,24 +50,56 @@ class Warehouse:
     def reset(self) -> "Warehouse":
         """Create every table empty, with its declared schema (drop and recreate)."""
         self.seeds.clear()
+        for name in UPKEEP_TABLES:  # moved out of the way: they belong to the old facts
+            if self.has_folder(name):
+                self._rename(self.path(name), self._staging_path(name))
         for name, schema in TABLE_SCHEMAS.items():
             empty = self.spark.createDataFrame([], schema)
-            writer = empty.write.mode("overwrite")
+            writer = empty.write.mode("overwrite").option("partitionOverwriteMode", "static")
             if name == "market_performance":
                 writer = writer.partitionBy("snapshot_date")
             writer.parquet(self.path(name))
+        self._refresh_views()
         return self
 
     def _read_path(self, path: str, name: str) -> DataFrame | None:
         schema = TABLE_SCHEMAS[name]
         try:
             df = self.spark.read.schema(schema).parquet(path)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
         return df.select(*[f.name for f in schema.fields])
 
     def _own(self, name: str) -> DataFrame | None:
-        return self._read_path(self.path(name), name)
+        found = self._read_path(self.path(name), name)
+        # A finished new version without a live table: the swap was interrupted.
+        if found is None and self._exists(f"{self._next_path(name)}/_SUCCESS"):
+            self._rename(self._next_path(name), self.path(name))
+            found = self._read_path(self.path(name), name)
+        return found
+
+    def _next_path(self, name: str) -> str:
+        return f"{self.root}/_next/{name}"
+
+    def has_folder(self, name: str) -> bool:
+        return self._exists(self.path(name))
+
+    def _file_system(self, path: str):
+        hadoop_path = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return hadoop_path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()), hadoop_path
+
+    def _exists(self, path: str) -> bool:
+        files, found = self._file_system(path)
+        return files.exists(found)
+
+    def _rename(self, source: str, target: str) -> None:
+        files, old = self._file_system(source)
+        _, new = self._file_system(target)
+        files.mkdirs(new.getParent())
+        if not files.rename(old, new):
+            raise OSError(f"could not rename {source} to {target}")
 
     def read(self, name: str) -> DataFrame:
         """A stored table, read with its declared schema and columns in declared order."""
@@ -94,21 +130,22 @@ class Warehouse:
         """Add rows to a table; nothing is checked for duplicates."""
         self.materialize(name)
         self._conform(name, df).write.mode("append").parquet(self.path(name))
+        self._refresh_views()
 
     def replace(self, name: str, df: DataFrame) -> None:
         """Replace a table's rows.
 
-        When the table already has its own folder, `df` may be reading it, so the rows are staged
-        first and then copied over; a table without its own folder yet is written directly.
+        The old table, which `df` may be reading, stays complete until the new one is. It then
+        moves to the staging folder.
         """
         if self._own(name) is None:
             self._conform(name, df).write.mode("overwrite").parquet(self.path(name))
         else:
-            staged = self._staging_path(name)
-            self._conform(name, df).write.mode("overwrite").parquet(staged)
-            self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(staged).write.mode("overwrite").parquet(
-                self.path(name))
+            self._conform(name, df).write.mode("overwrite").parquet(self._next_path(name))
+            self._rename(self.path(name), self._staging_path(name))
+            self._rename(self._next_path(name), self.path(name))
         self.seeds.pop(name, None)
+        self._refresh_views()
 
     def replace_partitions(self, name: str, df: DataFrame, partition_col: str) -> None:
         """Overwrite only the partitions `df` holds rows for; other partitions stay untouched.
@@ -124,6 +161,12 @@ class Warehouse:
         (self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(staged).write
          .option("partitionOverwriteMode", "dynamic").mode("overwrite")
          .partitionBy(partition_col).parquet(self.path(name)))
+        self._refresh_views()
+
+    def _refresh_views(self) -> None:
+        """A view keeps the files it was registered with, so it is registered again after a write."""
+        if self._views:
+            self.register_views()
 
     def stage(self, label: str, df: DataFrame) -> DataFrame:
         """Write an intermediate result once and read it back, cutting its lineage.
@@ -136,7 +179,8 @@ class Warehouse:
         return self.spark.read.schema(df.schema).parquet(staged)
 
     def register_views(self) -> None:
-        """Register each table and the two reporting views as named temporary views."""
+        """Register each table and the two reporting views as named temporary views, current after every write."""
+        self._views = True
         for name in TABLE_SCHEMAS:
             self.read(name).createOrReplaceTempView(name)
         from salesmart.operators.marts import market_penetration_view, product_lifecycle_view
