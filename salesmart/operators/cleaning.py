@@ -20,6 +20,7 @@ from salesmart.schemas import CLEAN_FEED_COLUMNS, FEED_RENAMES, FEED_TEXT_COLUMN
 from salesmart.sources.feed import FILE_ORDER
 
 MONEY_COLUMNS = ["price_per_unit", "total_sales", "operating_profit"]
+CONFORMED_COLUMNS = ["invoice_date", "units_sold", "total_sales", "operating_profit", "operating_margin"]
 
 # Feed columns that are parsed, with the rule that reads each one. Text columns are kept as-is.
 PARSED_COLUMNS = {
@@ -42,18 +43,29 @@ def rename_columns(df: DataFrame, mapping: dict[str, str] | None = None) -> Data
     return df.withColumnsRenamed(mapping or FEED_RENAMES)
 
 
-def ingest_feed(raw: DataFrame, order_cols: list[str] | None = None) -> DataFrame:
+def null_cells(lines: DataFrame) -> DataFrame:
+    """Feed lines whose cells that hold a null token are null; all other cells stay as received."""
+    return lines.withColumns({c: null_tokens_to_null(F.col(c)) for c in FEED_TEXT_COLUMNS if c in lines.columns})
+
+
+def number_lines(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Raw feed lines (all text columns, or only `columns`) with src_order, their 1-based place in file order.
+
+    Lines that tie on the file order are exact copies, so any order among them is right.
+    """
+    lines = raw.select(*FILE_ORDER, *(columns or FEED_TEXT_COLUMNS))
+    return with_consecutive_ids(lines, FILE_ORDER, "src_order", partitions=data_partitions(lines))
+
+
+def ingest_feed(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Null tokens become nulls and every line gets src_order, its 1-based place in file order.
 
-    Lines that tie on the file order are exact copies, so any order among them is right. All
-    other cells are returned exactly as received.
+    Numbering comes first: its range exchange spreads the rows over all partitions, so the
+    per-cell work runs in parallel even when the input arrives in a few large splits. It moves
+    only `columns`, so name them where a few are enough.
     """
-    order_cols = order_cols or FILE_ORDER
-    # Numbering comes first: its range exchange spreads the rows over all partitions, so the
-    # per-cell work below runs in parallel even when the input arrives in a few large splits.
-    lines = raw.select(*order_cols, *FEED_TEXT_COLUMNS)
-    numbered = with_consecutive_ids(lines, order_cols, "src_order", partitions=data_partitions(lines))
-    return numbered.select("src_order", *[null_tokens_to_null(F.col(c)).alias(c) for c in FEED_TEXT_COLUMNS])
+    columns = columns or FEED_TEXT_COLUMNS
+    return null_cells(number_lines(raw, columns)).select("src_order", *columns)
 
 
 def clean_currency(ingested: DataFrame, cols: list[str] | None = None) -> DataFrame:
@@ -89,10 +101,19 @@ def _typed(c: str) -> Column:
     return rule(F.col(c)) if rule else F.col(c)
 
 
-def malformed_counts(ingested: DataFrame) -> list[Column]:
-    """One count per parsed column of cells that are present but cannot be read."""
-    return [F.count_if(F.col(c).isNotNull() & rule(F.col(c)).isNull()).alias(c)
-            for c, rule in PARSED_COLUMNS.items()]
+def _malformed(c: str) -> Column:
+    """Whether a parsed column's cell is present but cannot be read."""
+    return F.col(c).isNotNull() & PARSED_COLUMNS[c](F.col(c)).isNull()
+
+
+def malformed_counts() -> list[Column]:
+    """One count of malformed cells per parsed column."""
+    return [F.count_if(_malformed(c)).alias(c) for c in PARSED_COLUMNS]
+
+
+def malformed_columns() -> Column:
+    """The names of a line's malformed cells, as an array."""
+    return F.array_compact(F.array(*[F.when(_malformed(c), F.lit(c)) for c in PARSED_COLUMNS]))
 
 
 def clean_feed(ingested: DataFrame, on_error: str = "null", observation: Observation | None = None) -> DataFrame:
@@ -109,7 +130,7 @@ def clean_feed(ingested: DataFrame, on_error: str = "null", observation: Observa
         if bad:
             sample = ", ".join(f"{r.column_name}={r.raw_value!r} (line {r.src_order})" for r in bad)
             raise MalformedFeedError(f"malformed feed cells, for example {sample}")
-    source = ingested.observe(observation, *malformed_counts(ingested)) if observation else ingested
+    source = ingested.observe(observation, *malformed_counts()) if observation else ingested
     typed = source.select("src_order", *[_typed(c).alias(c) for c in FEED_TEXT_COLUMNS])
     return rename_columns(typed).select(*CLEAN_FEED_COLUMNS)
 
@@ -117,9 +138,8 @@ def clean_feed(ingested: DataFrame, on_error: str = "null", observation: Observa
 def feed_validation(ingested: DataFrame) -> DataFrame:
     """Every present cell that the cleaning rules cannot read: (src_order, column_name, raw_value)."""
     cells = F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw_value"),
-                 (F.col(c).isNotNull() & rule(F.col(c)).isNull()).alias("bad"))
-        for c, rule in PARSED_COLUMNS.items()
+        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw_value"), _malformed(c).alias("bad"))
+        for c in PARSED_COLUMNS
     ])
     return (ingested.select("src_order", F.inline(cells))
             .where("bad").select("src_order", "column_name", "raw_value"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.schemas import RETAILER_KEY, STRATUM
+from salesmart.session import write_once
 
 
 def first_row_per_group(df: DataFrame, keys: list[str], order_col: str = "src_order") -> DataFrame:
@@ -13,11 +14,11 @@ def first_row_per_group(df: DataFrame, keys: list[str], order_col: str = "src_or
 
     `order_col` must be unique. The smallest value per group is a hash aggregate combined
     map-side, so a key holding a third of the rows shrinks to one row per task before the
-    shuffle; the rows themselves are then kept by a semi-join on the unique `order_col`, whose
-    keys spread evenly. No ranking window gathers a group in one task, and no sort is needed.
+    shuffle. These values, one number per group, are written first, so that Spark knows their size:
+    it broadcasts them while they are few, and the rows stay where they are.
     """
-    firsts = df.groupBy(*keys).agg(F.min(order_col).alias(order_col))
-    return df.join(firsts.select(order_col), order_col, "left_semi").select(*df.columns)
+    firsts = write_once(df.groupBy(*keys).agg(F.min(order_col).alias(order_col)).select(order_col), "firsts")
+    return df.join(firsts, order_col, "left_semi").select(*df.columns)
 
 
 def dedup_keep_first(clean: DataFrame, strata: list[str] | None = None) -> DataFrame:

@@ -1,8 +1,9 @@
 """Fact rows: swapping natural keys for dimension ids and reading facts back through the star.
 
-The key maps are dimension-sized. Spark broadcasts them when its size estimate is under the
-broadcast threshold and otherwise falls back to a sort-merge join, where adaptive execution
-splits the partitions of a hot retailer; no hint forces either way.
+The key maps are dimension-sized and written before the join. Spark broadcasts one when its size is
+under the broadcast threshold and otherwise falls back to a sort-merge join, where adaptive execution
+splits the partitions of a hot key. It could not split them if the map were an aggregate right below
+the join. No hint forces either way.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from salesmart.functions.parsing import date_as_timestamp
 from salesmart.operators.dimensions import location_key_map, product_key_map, retailer_key_map
 from salesmart.schemas import LOCATION_KEY, PRODUCT_KEY, RETAILER_KEY
+from salesmart.session import write_once
 
 FACT_VALUE_COLUMNS = ["units_sold", "total_sales", "operating_profit", "operating_margin", "sales_method"]
 RESOLVED_COLUMNS = ["src_order", "retailer_entry_id", "product_id", "location_id", "invoice_date",
@@ -27,9 +29,9 @@ def resolve_fact_keys(rows: DataFrame, retailer: DataFrame, product: DataFrame,
     An equi-join never matches a null key part, so a row with a missing part gets a null id.
     """
     resolved = (rows
-                .join(retailer_key_map(retailer), RETAILER_KEY, "left")
-                .join(product_key_map(product), PRODUCT_KEY, "left")
-                .join(location_key_map(location), LOCATION_KEY, "left"))
+                .join(write_once(retailer_key_map(retailer), "keys"), RETAILER_KEY, "left")
+                .join(write_once(product_key_map(product), "keys"), PRODUCT_KEY, "left")
+                .join(write_once(location_key_map(location), "keys"), LOCATION_KEY, "left"))
     return resolved.select(
         "src_order", "retailer_entry_id", "product_id", "location_id",
         date_as_timestamp(F.col("invoice_date")).alias("invoice_date"), *FACT_VALUE_COLUMNS)

@@ -12,13 +12,14 @@ market share's denominator covers every stored sale, including sales the joins d
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.bands import lifecycle_stage
 from salesmart.functions.rounding import cents_of, mean_of_micros_to_cents, micros_per_unit, ratio_rounded, scaled
 from salesmart.operators.numbering import next_id_after, with_consecutive_ids
 from salesmart.schemas import MONEY
+from salesmart.session import write_once
 
 RATIO = "decimal(24,6)"
 MART_MEASURES = ["total_sales", "total_units_sold", "avg_sales_per_unit", "avg_margin_per_unit", "market_share"]
@@ -172,6 +173,39 @@ def market_performance(facts: DataFrame, location: DataFrame, product: DataFrame
     )
 
 
+def retailer_profitability(facts: DataFrame, retailer: DataFrame) -> DataFrame:
+    """Per retailer entry with sales: sales, units, profit, margin on sales and share of all stored sales."""
+    per_entry = facts.groupBy("retailer_entry_id").agg(
+        F.count(F.lit(1)).alias("n_sales"), F.sum("total_sales").alias("_sales"),
+        F.sum("units_sold").alias("total_units_sold"), F.sum("operating_profit").cast(MONEY).alias("total_operating_profit"))
+    return per_entry.join(retailer, "retailer_entry_id").select(
+        "retailer_entry_id", "retailer_id", "retailer_name", "n_sales", F.col("_sales").cast(MONEY).alias("total_sales"),
+        "total_units_sold", "total_operating_profit",
+        ratio_rounded(F.col("total_operating_profit"), 2, F.col("_sales"), 2, 4, "decimal(18,4)").alias("operating_margin"),
+        _share(total_sales_of(facts)).alias("market_share"))
+
+
+def monthly_region_sales(facts: DataFrame, location: DataFrame) -> DataFrame:
+    """Per region and month: sales, those of the month before, and those of the year so far.
+
+    Every region has every month from the first to the last one with a located, dated sale.
+    """
+    dated = facts.where("invoice_date is not null").groupBy("location_id", F.trunc("invoice_date", "month").alias("month")).agg(
+        F.sum("total_sales").alias("_sales"))
+    monthly = write_once(dated.join(location.select("location_id", "region"), "location_id").groupBy("region", "month")
+                         .agg(F.coalesce(F.sum("_sales"), F.lit(0)).cast(MONEY).alias("total_sales")), "monthly")
+    first, last = (monthly.select(pick("month")).scalar() for pick in (F.min, F.max))
+    months = monthly.select("region").distinct().select(
+        F.col("region").alias("_region"), F.explode(F.sequence(first, last, F.expr("interval 1 month"))).alias("_month"))
+    by_month = Window.partitionBy("region").orderBy("month")
+    return (months.join(monthly, F.expr("region <=> _region and month = _month"), "left")
+            .select(F.col("_region").alias("region"), F.col("_month").alias("month"),
+                    F.coalesce("total_sales", F.lit(0)).cast(MONEY).alias("total_sales"))
+            .select("*", F.lag("total_sales").over(by_month).alias("previous_month_sales"),
+                    F.sum("total_sales").over(Window.partitionBy("region", F.year("month")).orderBy("month"))
+                    .cast(MONEY).alias("year_to_date_sales")))
+
+
 def market_snapshot(facts: DataFrame, location: DataFrame, product: DataFrame, snapshot_date: str,
                     history: DataFrame | None = None) -> DataFrame:
     """The region mart stamped with its snapshot date, ids continuing after the stored history.

@@ -23,7 +23,7 @@ def primary_key_violations(df: DataFrame, key: str, name: str) -> DataFrame:
 def foreign_key_violations(child: DataFrame, fk: str, parent: DataFrame, pk: str, name: str) -> DataFrame:
     """Child rows whose non-null key is absent from the parent; null keys are legal."""
     orphans = child.select(fk).where(F.col(fk).isNotNull()).join(
-        parent.select(F.col(pk).alias(fk)).distinct(), fk, "left_anti")
+        parent.select(F.col(pk).alias(fk)), fk, "left_anti")
     return orphans.agg(F.count(F.lit(1)).cast("long").alias("n_rows")) \
         .select(F.lit(name).alias("constraint_name"), "n_rows")
 

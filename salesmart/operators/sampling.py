@@ -13,13 +13,11 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.draws import DEFAULT_SEED, draw_key
 from salesmart.operators.dedup import dedup_keep_first, first_row_per_group
-from salesmart.operators.numbering import with_consecutive_ids
+from salesmart.operators.numbering import data_partitions
 from salesmart.schemas import STRATUM
+from salesmart.session import write_once
 
 DEFAULT_MIN_ROWS = 500
-# Draws of up to this many rows run as a distributed top-k (each task keeps its best n);
-# larger ones number the whole pool in draw order instead.
-TOP_K_LIMIT = 100_000
 
 DRAW_RANK = "draw_rank"
 SAMPLE_PART = "sample_part"  # 0: one row per stratum, 1: rows added to reach the floor
@@ -39,7 +37,7 @@ def stratified_sample(clean: DataFrame, strata: list[str] | None = None, seed: i
     """
     strata = strata or STRATUM
     keyed = clean.where(all_present(strata)).withColumn("_draw", draw_key(seed, F.col("src_order")))
-    best = keyed.groupBy(*strata).agg(F.min("_draw").alias("_draw"))
+    best = write_once(keyed.groupBy(*strata).agg(F.min("_draw").alias("_draw")), "strata")
     holders = keyed.join(best, [*strata, "_draw"], "left_semi")
     return first_row_per_group(holders, strata).select(*clean.columns)
 
@@ -50,15 +48,19 @@ def unsampled_rows(clean: DataFrame, sample: DataFrame) -> DataFrame:
 
 
 def draw_rows(pool: DataFrame, n: int, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Exactly min(n, |pool|) distinct rows drawn without replacement, with their DRAW_RANK 1..n."""
-    keyed = pool.withColumn("_draw", draw_key(seed, F.col("src_order")))
-    if n <= TOP_K_LIMIT:
-        top = keyed.orderBy("_draw", "src_order").limit(n)
-        # At most n rows remain, so ranking them in one window is bounded.
-        ranked = top.withColumn(DRAW_RANK, F.row_number().over(Window.orderBy("_draw", "src_order")).cast("long"))
-    else:
-        ranked = with_consecutive_ids(keyed, ["_draw", "src_order"], DRAW_RANK).where(F.col(DRAW_RANK) <= n)
-    return ranked.drop("_draw")
+    """Exactly min(n, |pool|) distinct rows drawn without replacement, with their DRAW_RANK 1..n.
+
+    Only (draw key, src_order) pairs are ranked: first within groups dealt by hash, each of which keeps
+    its best n, then together. The n chosen pairs are written and fetch their rows by src_order.
+    """
+    groups = data_partitions(pool)
+    order = ["_draw", "src_order"]
+    keys = pool.select("src_order", draw_key(seed, F.col("src_order")).alias("_draw"),
+                       F.pmod(F.xxhash64("src_order"), F.lit(groups)).alias("_group"))
+    best = keys.withColumn("_place", F.row_number().over(Window.partitionBy("_group").orderBy(*order))).where(F.col("_place") <= n)
+    chosen = (best.select(*order).orderBy(*order).limit(n)
+              .select("src_order", F.row_number().over(Window.orderBy(*order)).cast("long").alias(DRAW_RANK)))
+    return pool.join(write_once(chosen, "draw"), "src_order").select(*pool.columns, DRAW_RANK)
 
 
 def sample_exact_n(pool: DataFrame, n: int = DEFAULT_MIN_ROWS, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -69,13 +71,14 @@ def sample_exact_n(pool: DataFrame, n: int = DEFAULT_MIN_ROWS, seed: int = DEFAU
 def top_up(base: DataFrame, clean: DataFrame, min_rows: int = DEFAULT_MIN_ROWS, seed: int = DEFAULT_SEED) -> DataFrame:
     """`base` plus seeded rows of `clean` not in it, until there are `min_rows` or none are left.
 
-    A floor, never a cap. The number still needed is a scalar subquery on the base, so the
-    whole sample stays one lazy plan. Output adds SAMPLE_PART (0 base, 1 added) and DRAW_RANK.
+    A floor, never a cap: a base of that size is left alone, and no pool is built.
+    Output adds SAMPLE_PART (0 base, 1 added) and DRAW_RANK.
     """
-    needed = F.lit(min_rows) - base.select(F.count(F.lit(1))).scalar()
-    added = draw_rows(unsampled_rows(clean, base), min_rows, seed).where(F.col(DRAW_RANK) <= needed)
-    return (base.withColumn(SAMPLE_PART, F.lit(0)).withColumn(DRAW_RANK, F.lit(None).cast("long"))
-            .unionByName(added.withColumn(SAMPLE_PART, F.lit(1))))
+    tagged = base.withColumn(SAMPLE_PART, F.lit(0)).withColumn(DRAW_RANK, F.lit(None).cast("long"))
+    needed = min_rows - base.count()
+    if needed <= 0:
+        return tagged
+    return tagged.unionByName(draw_rows(unsampled_rows(clean, base), needed, seed).withColumn(SAMPLE_PART, F.lit(1)))
 
 
 def representative_sample(clean: DataFrame, dedup: DataFrame | None = None, strata: list[str] | None = None,

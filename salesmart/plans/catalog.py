@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.plans import dimension_jobs, feed_jobs, load_jobs, mart_jobs
+from salesmart.plans import dimension_jobs, feed_jobs, load_jobs, mart_jobs, repair_jobs
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -74,4 +74,14 @@ JOBS: dict[str, Job] = {
         "daily_sales_incremental": mart_jobs.daily_sales_incremental,
         "daily_sales_incremental_ignore_new": mart_jobs.daily_sales_incremental_ignore_new,
         "daily_sales_stream": mart_jobs.daily_sales_stream,
+        "location_upsert_append": dimension_jobs.location_upsert_append,
+        "feed_strict_load": load_jobs.feed_strict_load,
+        "feed_quarantine_load": load_jobs.feed_quarantine_load,
+        "retailer_profitability": mart_jobs.retailer_profitability,
+        "monthly_region_sales": mart_jobs.monthly_region_sales,
+        "feed_stream_daily_sales": mart_jobs.feed_stream_daily_sales,
+        "merge_repeated_products": repair_jobs.merge_repeated_products,
+        "remove_repeated_sales": repair_jobs.remove_repeated_sales,
+        "market_snapshot_rerun": repair_jobs.market_snapshot_rerun,
+        "warehouse_reset_reload": repair_jobs.warehouse_reset_reload,
 }

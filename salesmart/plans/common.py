@@ -16,15 +16,19 @@ from salesmart.operators.cleaning import clean_feed, ingest_feed
 from salesmart.operators.dedup import dedup_keep_first
 from salesmart.operators.sampling import DRAW_RANK, SAMPLE_PART, all_present, load_order_key, representative_sample
 from salesmart.schemas import CLEAN_FEED_COLUMNS, STRATUM
-from salesmart.session import ensure_checkpoint_dir, scratch_root
+from salesmart.session import ensure_checkpoint_dir, scratch_root, write_once
 from salesmart.sources.feed import read_feed_table
 from salesmart.sources.tables import read_table, table_path
 from salesmart.sources.warehouse import Warehouse
 
 
-def ingested_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
-    return ingest_feed(read_feed_table(spark, table_path(data_dir, "feed_rows")))
+    return read_feed_table(spark, table_path(data_dir, "feed_rows"))
+
+
+def ingested_feed(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    return ingest_feed(raw_feed(spark, data_dir), columns)
 
 
 def cleaned_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,8 +67,8 @@ class FirstLoadSample:
 
 def first_load_sample(spark: SparkSession, data_dir: str) -> FirstLoadSample:
     clean = cleaned_feed(spark, data_dir)
-    dedup = dedup_keep_first(clean)
-    return FirstLoadSample(clean, dedup, representative_sample(clean, dedup))
+    dedup = write_once(dedup_keep_first(clean), "dedup")
+    return FirstLoadSample(clean, dedup, write_once(representative_sample(clean, dedup), "sample"))
 
 
 def full_strata(dedup: DataFrame) -> DataFrame:
@@ -80,7 +84,7 @@ def empty_warehouse(spark: SparkSession, label: str) -> Warehouse:
 def stored_warehouse(spark: SparkSession, data_dir: str, label: str, facts: bool = True) -> Warehouse:
     """A new warehouse over the stored dimensions and, optionally, the stored facts.
 
-    The stored tables are seeds: they are read in place and copied only when first changed.
+    The stored tables are seeds: they are read in place, and appended rows are stored beside them.
     """
     seeds = {"retailer": "retailer_dim", "product": "product_dim", "location": "location_dim"}
     if facts:

@@ -68,6 +68,14 @@ def location_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.read("location")
 
 
+def location_upsert_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored locations plus one appended row per sampled row with a full location."""
+    s = first_load_sample(spark, data_dir)
+    wh = stored_warehouse(spark, data_dir, "location-append", facts=False)
+    wh.append("location", dims.location_append_rows(wh.read("location"), s.sample, s.load_order))
+    return wh.read("location")
+
+
 def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The new locations of the feed with ids continuing after the stored maximum."""
     return dims.location_new_rows(stored(spark, data_dir, "location_dim"), first_load_sample(spark, data_dir).rows)

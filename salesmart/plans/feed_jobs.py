@@ -24,27 +24,27 @@ def rename_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_currency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price, total sales and profit as exact two-place decimals."""
-    return cleaning.clean_currency(ingested_feed(spark, data_dir))
+    return cleaning.clean_currency(ingested_feed(spark, data_dir, cleaning.MONEY_COLUMNS))
 
 
 def clean_integer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units sold as whole numbers."""
-    return cleaning.clean_integer(ingested_feed(spark, data_dir))
+    return cleaning.clean_integer(ingested_feed(spark, data_dir, ["units_sold"]))
 
 
 def clean_percent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Operating margin as a six-place fraction."""
-    return cleaning.clean_percent(ingested_feed(spark, data_dir))
+    return cleaning.clean_percent(ingested_feed(spark, data_dir, ["operating_margin"]))
 
 
 def clean_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invoice dates parsed day first."""
-    return cleaning.clean_date(ingested_feed(spark, data_dir))
+    return cleaning.clean_date(ingested_feed(spark, data_dir, ["invoice_date"]))
 
 
 def conform_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned sale values with the types a stored sale has."""
-    return cleaning.conform_types(ingested_feed(spark, data_dir))
+    return cleaning.conform_types(ingested_feed(spark, data_dir, cleaning.CONFORMED_COLUMNS))
 
 
 def feed_clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +54,7 @@ def feed_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every present feed cell the cleaning rules cannot read."""
-    return cleaning.feed_validation(ingested_feed(spark, data_dir))
+    return cleaning.feed_validation(ingested_feed(spark, data_dir, list(cleaning.PARSED_COLUMNS)))
 
 
 def drop_null_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ CLEAN_COLUMNS = ("src_order, retailer_id, retailer_name, invoice_date, region, s
                  "price_per_unit, units_sold, total_sales, operating_profit, operating_margin, sales_method")
 
 
-def _nulled(c: str) -> str:
+def nulled(c: str) -> str:
     return f"CASE WHEN {c} IS NULL OR regexp_full_match({c}, '{BLANKS}*') OR {c} IN ({_TOKENS}) THEN NULL ELSE {c} END"
 
 
@@ -59,7 +59,7 @@ def _margin(c: str) -> str:
 # Raw feed with null tokens nulled and lines numbered in file order.
 INGESTED_CTE = (
     "ingested AS (SELECT CAST(row_number() OVER (ORDER BY file_name, line_no) AS BIGINT) AS src_order, "
-    + ", ".join(f"{_nulled(c)} AS {c}" for c in TEXT_COLUMNS) + " FROM feed_rows)"
+    + ", ".join(f"{nulled(c)} AS {c}" for c in TEXT_COLUMNS) + " FROM feed_rows)"
 )
 
 # The typed feed: malformed cells are null.
@@ -125,7 +125,7 @@ CONFORMED_TYPES_SQL = (
 
 CLEAN_FEED_SQL = f"WITH {CLEAN_CTE} SELECT * FROM clean"
 
-_CHECKED = {
+CHECKED_RULES = {
     "retailer_id": _code("retailer_id"), "invoice_date": _date("invoice_date"),
     "price_per_unit": _money("price_per_unit"), "units_sold": _units("units_sold"),
     "total_sales": _money("total_sales"), "operating_profit": _money("operating_profit"),
@@ -133,7 +133,7 @@ _CHECKED = {
 }
 MALFORMED_CELLS_SQL = f"WITH {INGESTED_CTE} " + " UNION ALL ".join(
     f"SELECT src_order, '{c}' AS column_name, {c} AS raw_value FROM ingested WHERE {c} IS NOT NULL AND ({rule}) IS NULL"
-    for c, rule in _CHECKED.items())
+    for c, rule in CHECKED_RULES.items())
 
 RETAILER_KEYS_PRESENT_SQL = (f"WITH {CLEAN_CTE} SELECT src_order, retailer_id, retailer_name FROM clean "
                              "WHERE retailer_id IS NOT NULL AND retailer_name IS NOT NULL")

@@ -8,10 +8,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.functions.parsing import parse_money
+from salesmart.operators.cleaning import MalformedFeedError, clean_feed, feed_validation, malformed_columns, null_cells, number_lines
 from salesmart.operators.marts import MART_MEASURES, market_penetration_view, product_lifecycle_view
-from salesmart.plans.common import cleaned_feed, empty_warehouse, stored, stored_warehouse
-from salesmart.plans.load import STAGES, fact_append as append_facts, load_star, loaded_facts, loaded_facts_through_keys
+from salesmart.operators.sampling import all_present
+from salesmart.plans.common import cleaned_feed, empty_warehouse, ingested_feed, raw_feed, stored, stored_warehouse
+from salesmart.plans.load import STAGES, fact_append as append_facts, load_feed, load_star, loaded_facts, loaded_facts_through_keys
 from salesmart.plans.refresh import append_market_snapshot, refresh_product_mart
+from salesmart.schemas import LOCATION_KEY, MONEY
+from salesmart.session import write_once
 
 INCREMENTAL_COLUMNS = ["retailer_entry_id", "product_id", "location_id", "product_name", "region", "state", "city",
                        "invoice_date", "units_sold", "total_sales", "operating_profit", "operating_margin",
@@ -103,3 +108,35 @@ def incremental_load_market_view(spark: SparkSession, data_dir: str) -> DataFram
     wh, _ = _incremental(spark, data_dir, "incremental-market")
     append_market_snapshot(wh, "2022-03-01")
     return market_penetration_view(wh.read("market_performance"))
+
+
+def feed_strict_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A first load that refuses a feed with malformed cells: was it refused, and what do the tables hold."""
+    wh = empty_warehouse(spark, "strict-load")
+    ingested = ingested_feed(spark, data_dir)
+    malformed = feed_validation(ingested).count()
+    try:
+        load_feed(wh, ingested, strict=True)
+        refused = False
+    except MalformedFeedError:
+        refused = True
+    rows = [(t, refused, malformed, wh.read(t).count()) for t in ("retailer", "product", "location", "sales_transaction")]
+    return spark.createDataFrame(rows, "table_name string, load_refused boolean, malformed_cells long, n_rows long")
+
+
+def feed_quarantine_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the readable lines of a feed, store the others as received, and count both per delivered file."""
+    wh = empty_warehouse(spark, "quarantine-load")
+    received = number_lines(raw_feed(spark, data_dir))
+    marks = null_cells(received).select("src_order", malformed_columns().alias("malformed_columns")).where("size(malformed_columns) > 0")
+    quarantined = wh.stage("quarantined", received.join(write_once(marks, "malformed"), "src_order"))
+    readable = null_cells(received.join(quarantined.select("src_order"), "src_order", "left_anti"))
+    load_star(wh, clean_feed(readable), sample=False)
+
+    loads = all_present(["product", *LOCATION_KEY])
+    lines = readable.select("file_name", F.when(loads, "loaded").otherwise("skipped").alias("fate"),
+                            parse_money(F.col("total_sales")).alias("sales")).unionByName(
+        quarantined.select("file_name", F.lit("quarantined").alias("fate"), F.lit(None).cast(MONEY).alias("sales")))
+    return lines.groupBy("file_name").agg(
+        F.count("*").alias("n_lines"), *[F.count_if(F.col("fate") == fate).alias(f"n_{fate}") for fate in ("quarantined", "loaded", "skipped")],
+        F.sum(F.when(F.col("fate") == "loaded", F.col("sales"))).cast(MONEY).alias("loaded_sales"))

@@ -15,7 +15,9 @@ from salesmart.plans.refresh import append_market_snapshot, rebuild_daily_summar
 from salesmart.plans.refresh import refresh_product_mart
 from salesmart.schemas import MONEY
 from salesmart.sources.warehouse import MARKET_PENETRATION_VIEW, PRODUCT_LIFECYCLE_VIEW
+from salesmart.sources.tables import table_path
 from salesmart.streaming.daily_sales import read_summary, run_daily_sales_stream
+from salesmart.streaming.feed_sales import read_feed_sales, run_feed_sales_stream
 
 
 def _star(spark: SparkSession, data_dir: str):
@@ -87,6 +89,16 @@ def market_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.market_performance(*_star(spark, data_dir))
 
 
+def retailer_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which retailers sell and earn most."""
+    return marts.retailer_profitability(stored(spark, data_dir, "sale_facts"), stored(spark, data_dir, "retailer_dim"))
+
+
+def monthly_region_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each region's monthly sales beside the month before and the year to date."""
+    return marts.monthly_region_sales(stored(spark, data_dir, "sale_facts"), stored(spark, data_dir, "location_dim"))
+
+
 def daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily sales summary, written over a warehouse copy of the facts and read back."""
     wh = stored_warehouse(spark, data_dir, "daily-sales")
@@ -167,6 +179,15 @@ def daily_sales_incremental_ignore_new(spark: SparkSession, data_dir: str) -> Da
     return _summary_then_batch(spark, data_dir, "ignore")
 
 
+def feed_stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily summary kept current from the arriving feed itself, stopped and restarted once."""
+    wh = stored_warehouse(spark, data_dir, "feed-stream")
+    for _ in range(2):  # the second run resumes from the first one's checkpoint
+        run_feed_sales_stream(spark, f"{table_path(data_dir, 'feed_rows')}*", wh.path("feed_daily_sales"),
+                              wh.path("_checkpoints/feed_daily_sales"))
+    return read_feed_sales(spark, wh.path("feed_daily_sales"))
+
+
 def daily_sales_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streaming daily summary over the fact table, stopped and restarted between batches."""
     wh = stored_warehouse(spark, data_dir, "daily-stream")

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are designed for: adaptive execution re-plans joins and partition counts at
 # runtime and splits skewed join partitions (one retailer can hold a large share of the sales).
@@ -60,6 +60,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def write_once(df: DataFrame, label: str) -> DataFrame:
+    """Write `df` to a new scratch folder and read it back.
+
+    Readers then share one computation, a lost executor costs a reread, and Spark knows the table's
+    true size, so it broadcasts a small one and can split skewed partitions when joining a large one.
+    """
+    path = scratch_root(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def scratch_root(spark: SparkSession, label: str = "run") -> str:
     """A new, unique folder under the shared checkpoint folder for one job's tables."""
     base = spark.conf.get("spark.checkpoint.dir", None)

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.schemas import CSV_HEADER_TO_FEED, FEED_ROWS
+from salesmart.operators.numbering import data_partitions, with_consecutive_ids
+from salesmart.schemas import CSV_HEADER_TO_FEED, FEED_ROWS, FEED_TEXT_COLUMNS
+from salesmart.session import write_once
 
 FILE_ORDER = ["file_name", "line_no"]
-# File order of CSV lines: the file, the split's start offset, the row's place within the split.
-CSV_FILE_ORDER = ["file_name", "block_start", "row_in_block"]
 
 
 def read_feed_table(spark: SparkSession, path: str) -> DataFrame:
@@ -21,23 +21,36 @@ def read_feed_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(FEED_ROWS).parquet(path)
 
 
-def read_feed_csv(spark: SparkSession, paths: str | list[str], multi_line: bool = False) -> DataFrame:
-    """Headed CSV feed files, every cell as text and every column found by its header name.
+def read_feed_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Headed CSV feed files as stored lines: file_name (the whole path), line_no and the thirteen raw cells.
 
-    An explicit CSV schema would bind by position, so the header is read instead and each
-    column selected by name. Quoted commas are handled by the CSV reader. CSV has no row
-    index, so file order is kept as CSV_FILE_ORDER: within one split, rows are read in order.
-    Files read together must list their columns in the same order; Spark refuses them otherwise.
+    Every cell is bound by its own file's header, so files may order their columns differently and
+    have others besides; a file that lacks one of the thirteen fails the read. A row ends at its
+    line break, also within quotes, so large files are read in parallel. Lines without any
+    character are no rows.
     """
-    raw = (spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line)
-           .option("inferSchema", False).option("enforceSchema", False).csv(paths))
-    missing = [h for h in CSV_HEADER_TO_FEED if h not in raw.columns]
-    if missing:
-        raise ValueError(f"feed files lack the columns {missing}")
     within_split = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
-    return raw.select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        within_split.alias("row_in_block"),
-        *[F.col(f"`{header}`").cast("string").alias(name) for header, name in CSV_HEADER_TO_FEED.items()],
-    )
+    text = spark.read.text(paths).select(
+        F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("block_start"),
+        within_split.alias("row_in_block"), F.col("value").alias("line")).where("line <> ''")
+    lines = with_consecutive_ids(text, ["file_name", "block_start", "row_in_block"], "place", partitions=data_partitions(text))
+
+    # One row per file. A header has at most one column more than it has commas.
+    headers = write_once(lines.groupBy("file_name").agg(
+        F.regexp_replace(F.min_by("line", "place"), "^\uFEFF", "").alias("header"), F.min("place").alias("header_place")), "headers")
+    width = headers.agg(F.max(F.length("header") - F.length(F.replace("header", F.lit(","))) + 1)).first()[0] or 1
+
+    def cells(line: str) -> Column:
+        names = [f"c{i}" for i in range(width)]
+        return F.transform(F.array(F.from_csv(line, ", ".join(f"{n} string" for n in names), {"escape": '"'})),
+                           lambda row: F.array(*[row[n] for n in names]))[0]
+
+    bound = headers.withColumn("names", cells("header")).select(
+        "file_name", "header_place", *[F.array_position("names", header).cast("int").alias(f"{name}_at")
+                                       for header, name in CSV_HEADER_TO_FEED.items()])
+    incomplete = bound.where(F.least(*[f"{name}_at" for name in FEED_TEXT_COLUMNS]) == 0).select("file_name").limit(5).collect()
+    if incomplete:
+        raise ValueError(f"feed files lack columns, for example {[r.file_name for r in incomplete]}")
+    return lines.join(bound, "file_name").where("place > header_place").withColumn("cells", cells("line")).select(
+        "file_name", (F.col("place") - F.col("header_place")).alias("line_no"),
+        *[F.element_at("cells", F.col(f"{name}_at")).alias(name) for name in FEED_TEXT_COLUMNS])

@@ -11,14 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Column types of the star's tables in the external database, matching the warehouse schemas.
+# Column types of the star's tables in the external database, matching the warehouse schemas. Text
+# columns are left to the database's own type for text of any length.
 COLUMN_TYPES = {
-    "retailer": "retailer_entry_id BIGINT, retailer_id BIGINT, retailer_name VARCHAR(1000)",
-    "product": "product_id BIGINT, product_name VARCHAR(1000), price_per_unit DECIMAL(18,2)",
-    "location": "location_id BIGINT, region VARCHAR(1000), state VARCHAR(1000), city VARCHAR(1000)",
+    "retailer": "retailer_entry_id BIGINT, retailer_id BIGINT",
+    "product": "product_id BIGINT, price_per_unit DECIMAL(18,2)",
+    "location": "location_id BIGINT",
     "sales_transaction": ("transaction_id BIGINT, retailer_entry_id BIGINT, product_id BIGINT, location_id BIGINT, "
                           "invoice_date TIMESTAMP, units_sold BIGINT, total_sales DECIMAL(18,2), "
-                          "operating_profit DECIMAL(18,2), operating_margin DECIMAL(5,2), sales_method VARCHAR(1000)"),
+                          "operating_profit DECIMAL(18,2), operating_margin DECIMAL(5,2)"),
 }
 STAR_ORDER = ["retailer", "product", "location", "sales_transaction"]
 

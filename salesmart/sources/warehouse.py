@@ -9,9 +9,9 @@ the facts that refer to them, so an interrupted load leaves no fact with a dangl
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart import schemas
@@ -30,9 +30,8 @@ class Warehouse:
     """The star schema, marts and daily summary stored as Parquet folders under `root`.
 
     A table whose folder does not exist yet reads as empty. `seeds` names existing Parquet
-    tables that stand in for warehouse tables until the warehouse first writes them: reads go to
-    the seed, and the first append copies it, so a warehouse built on stored tables copies only
-    what it changes.
+    tables that warehouse tables start from: a table is its seed plus the rows appended since, until
+    it is replaced, so appending to a stored table copies none of it.
     """
 
     def __init__(self, spark: SparkSession, root: str, seeds: dict[str, str] | None = None):
@@ -55,22 +54,15 @@ class Warehouse:
                 self._rename(self.path(name), self._staging_path(name))
         for name, schema in TABLE_SCHEMAS.items():
             empty = self.spark.createDataFrame([], schema)
-            writer = empty.write.mode("overwrite").option("partitionOverwriteMode", "static")
-            if name == "market_performance":
-                writer = writer.partitionBy("snapshot_date")
-            writer.parquet(self.path(name))
+            self._writer(name, empty).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path(name))
         self._refresh_views()
         return self
 
     def _read_path(self, path: str, name: str) -> DataFrame | None:
         schema = TABLE_SCHEMAS[name]
-        try:
-            df = self.spark.read.schema(schema).parquet(path)
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
+        if not self._exists(path):
             return None
-        return df.select(*[f.name for f in schema.fields])
+        return self.spark.read.schema(schema).parquet(path).select(*[f.name for f in schema.fields])
 
     def _own(self, name: str) -> DataFrame | None:
         found = self._read_path(self.path(name), name)
@@ -103,33 +95,26 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         """A stored table, read with its declared schema and columns in declared order."""
-        own = self._own(name)
-        if own is not None:
-            return own
-        if name in self.seeds:
-            seeded = self._read_path(self.seeds[name], name)
-            if seeded is not None:
-                return seeded
-        return self.spark.createDataFrame([], TABLE_SCHEMAS[name])
+        seeded = self._read_path(self.seeds[name], name) if name in self.seeds else None
+        parts = [part for part in (seeded, self._own(name)) if part is not None]
+        return reduce(DataFrame.unionAll, parts) if parts else self.spark.createDataFrame([], TABLE_SCHEMAS[name])
 
     def materialize(self, name: str) -> None:
-        """Give a seeded table its own folder (a copy of the seed), as before its first append."""
-        if name in self.seeds and self._own(name) is None:
-            seeded = self._read_path(self.seeds.pop(name), name)
-            if seeded is not None:
-                writer = self._conform(name, seeded).write.mode("overwrite")
-                if name == "market_performance":
-                    writer = writer.partitionBy("snapshot_date")
-                writer.parquet(self.path(name))
-        self.seeds.pop(name, None)
+        """Give a seeded table a folder that holds all of its rows, for readers of the folder itself."""
+        if name in self.seeds:
+            self.replace(name, self.read(name))
 
     def _conform(self, name: str, df: DataFrame) -> DataFrame:
         return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in TABLE_SCHEMAS[name].fields])
 
+    def _writer(self, name: str, df: DataFrame) -> DataFrameWriter:
+        """A writer of the table's declared columns; the region history is stored by date."""
+        writer = self._conform(name, df).write
+        return writer.partitionBy("snapshot_date") if name == "market_performance" else writer
+
     def append(self, name: str, df: DataFrame) -> None:
         """Add rows to a table; nothing is checked for duplicates."""
-        self.materialize(name)
-        self._conform(name, df).write.mode("append").parquet(self.path(name))
+        self._writer(name, df).mode("append").parquet(self.path(name))
         self._refresh_views()
 
     def replace(self, name: str, df: DataFrame) -> None:
@@ -139,9 +124,9 @@ class Warehouse:
         moves to the staging folder.
         """
         if self._own(name) is None:
-            self._conform(name, df).write.mode("overwrite").parquet(self.path(name))
+            self._writer(name, df).mode("overwrite").parquet(self.path(name))
         else:
-            self._conform(name, df).write.mode("overwrite").parquet(self._next_path(name))
+            self._writer(name, df).mode("overwrite").parquet(self._next_path(name))
             self._rename(self.path(name), self._staging_path(name))
             self._rename(self._next_path(name), self.path(name))
         self.seeds.pop(name, None)
@@ -152,12 +137,12 @@ class Warehouse:
 
         As with `replace`, rows are staged first only when the table has its own folder already.
         """
-        if self._own(name) is None and name not in self.seeds:
+        self.materialize(name)
+        if self._own(name) is None:
             self._conform(name, df).write.mode("overwrite").partitionBy(partition_col).parquet(self.path(name))
             return
         staged = self._staging_path(name)
         self._conform(name, df).write.mode("overwrite").partitionBy(partition_col).parquet(staged)
-        self.materialize(name)
         (self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(staged).write
          .option("partitionOverwriteMode", "dynamic").mode("overwrite")
          .partitionBy(partition_col).parquet(self.path(name)))

@@ -18,7 +18,7 @@ from salesmart.operators.marts import daily_sales, market_penetration_view, mark
 from salesmart.plans.load import load_star
 from salesmart.plans.maintenance import update_daily_summary
 from salesmart.plans.refresh import append_market_snapshot, rebuild_daily_summary, refresh_product_mart
-from salesmart.sources.feed import CSV_FILE_ORDER, read_feed_csv
+from salesmart.sources.feed import read_feed_csv
 
 HEADER = ("Retailer,Retailer ID,Invoice Date,Region,State,City,Product,Price per Unit,Units Sold,Total Sales,"
           "Operating Profit,Operating Margin,Sales Method")
@@ -59,7 +59,7 @@ def write_feed(lines: list[str]) -> str:
 
 def cleaned(spark, lines, on_error="null"):
     raw = read_feed_csv(spark, write_feed(lines))
-    return clean_feed(ingest_feed(raw, CSV_FILE_ORDER), on_error=on_error)
+    return clean_feed(ingest_feed(raw), on_error=on_error)
 
 
 def lifecycle_rows(wh):
@@ -204,7 +204,7 @@ def test_load_feed_counts_malformed_cells_and_strict_mode_writes_nothing(spark,
     from salesmart.plans.load import load_feed
 
     lines = [LINES[0].replace("01/02/2021", "31/02/2021", 1), *LINES[1:]]
-    ingested = ingest_feed(read_feed_csv(spark, write_feed(lines)), CSV_FILE_ORDER)
+    ingested = ingest_feed(read_feed_csv(spark, write_feed(lines)))
     with pytest.raises(MalformedFeedError):
         load_feed(warehouse, ingested, strict=True, min_rows=0)
     assert warehouse.read("sales_transaction").count() == 0

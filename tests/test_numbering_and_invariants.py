@@ -18,7 +18,7 @@ from salesmart.plans.load import fact_append
 from salesmart.plans.maintenance import update_daily_summary
 from salesmart.plans.refresh import rebuild_daily_summary
 from salesmart.schemas import RETAILER_KEY
-from salesmart.sources.feed import CSV_FILE_ORDER, read_feed_csv, read_feed_table
+from salesmart.sources.feed import read_feed_csv, read_feed_table
 from salesmart.sources.tables import table_path
 from salesmart.streaming.daily_sales import read_summary, run_daily_sales_stream
 
@@ -80,7 +80,7 @@ def test_csv_columns_bind_by_header_name(spark):
             fh.write(",".join(header[i] for i in cols) + "\n")
             fh.write(",".join(f'"{line[i]}"' for i in cols) + "\n")
         folders.append(folder)
-    first, second = (clean_feed(ingest_feed(read_feed_csv(spark, f), CSV_FILE_ORDER)).collect() for f in folders)
+    first, second = (clean_feed(ingest_feed(read_feed_csv(spark, f))).collect() for f in folders)
     assert first == second
     assert first[0].units_sold == 1200 and str(first[0].total_sales) == "60000.00"
 
@@ -129,11 +129,11 @@ def test_csv_lines_of_several_files_are_numbered_in_file_then_line_order(spark):
             fh.write(header + "\n")
             for i in range(first, first + 3):
                 fh.write(f"R,{i},01/01/2021,East,NY,Albany,P{i},$1.00,1,$1.00,$0.10,10%,Online\n")
-    rows = clean_feed(ingest_feed(read_feed_csv(spark, folder), CSV_FILE_ORDER)).collect()
+    rows = clean_feed(ingest_feed(read_feed_csv(spark, folder))).collect()
     assert sorted((r.src_order, r.retailer_id) for r in rows) == [(i, i) for i in range(1, 7)]
 
 
-def test_seeded_warehouse_reads_seeds_and_copies_them_on_first_append(spark, data_root):
+def test_seeded_warehouse_stores_appended_rows_beside_its_seeds(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.001")
     wh = stored_warehouse(spark, data_dir, "test-seeds")
     facts = stored(spark, data_dir, "sale_facts")
