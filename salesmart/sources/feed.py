@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.operators.numbering import data_partitions, with_consecutive_ids
@@ -40,17 +40,19 @@ def read_feed_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
         F.regexp_replace(F.min_by("line", "place"), "^\uFEFF", "").alias("header"), F.min("place").alias("header_place")), "headers")
     width = headers.agg(F.max(F.length("header") - F.length(F.replace("header", F.lit(","))) + 1)).first()[0] or 1
 
-    def cells(line: str) -> Column:
-        names = [f"c{i}" for i in range(width)]
-        return F.transform(F.array(F.from_csv(line, ", ".join(f"{n} string" for n in names), {"escape": '"'})),
-                           lambda row: F.array(*[row[n] for n in names]))[0]
+    columns = [f"c{i}" for i in range(width)]
 
-    bound = headers.withColumn("names", cells("header")).select(
-        "file_name", "header_place", *[F.array_position("names", header).cast("int").alias(f"{name}_at")
-                                       for header, name in CSV_HEADER_TO_FEED.items()])
+    def with_cells(rows: DataFrame, line: str, name: str) -> DataFrame:
+        parsed = F.from_csv(line, ", ".join(f"{c} string" for c in columns), {"escape": '"'})
+        return rows.withColumn("_parsed", parsed).withColumn(name, F.array(*[F.col(f"_parsed.{c}") for c in columns])).drop("_parsed")
+
+    # Written before use, so that each header is parsed once and not for every column looked up in it.
+    names = write_once(with_cells(headers, "header", "names"), "headers")
+    bound = names.select("file_name", "header_place", *[F.array_position("names", header).cast("int").alias(f"{name}_at")
+                                                        for header, name in CSV_HEADER_TO_FEED.items()])
     incomplete = bound.where(F.least(*[f"{name}_at" for name in FEED_TEXT_COLUMNS]) == 0).select("file_name").limit(5).collect()
     if incomplete:
         raise ValueError(f"feed files lack columns, for example {[r.file_name for r in incomplete]}")
-    return lines.join(bound, "file_name").where("place > header_place").withColumn("cells", cells("line")).select(
+    return with_cells(lines.join(bound, "file_name").where("place > header_place"), "line", "cells").select(
         "file_name", (F.col("place") - F.col("header_place")).alias("line_no"),
         *[F.element_at("cells", F.col(f"{name}_at")).alias(name) for name in FEED_TEXT_COLUMNS])
