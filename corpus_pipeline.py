@@ -30,7 +30,7 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mask_live_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask the credentials that only one source holds; all documents stay."""
+    """Mask the credentials that are not widely copied examples; all documents stay."""
     return secret_scan.mask_secrets(docs)
 
 

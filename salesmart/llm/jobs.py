@@ -42,7 +42,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where documents hold secrets, and how many of them only one owner has."""
+    """Where documents hold secrets, and how many of them are no widely copied examples."""
     def count(kind: str) -> Column:
         return F.size(F.expr(f"filter(candidates, c -> c.kind = '{kind}')")).cast("long").alias(f"n_{kind}")
 

@@ -1,8 +1,8 @@
 """Secrets in documents, told apart by who holds them.
 
 Candidates are found by pattern in every whole text. Their hashes are then counted over the whole
-corpus: a value that many owners hold is a copied example, while one that stays with a single
-owner looks like a live credential.
+corpus: a value that many owners hold in many different texts is a copied example, while one that
+stays with few owners, or in copies of few texts, looks like a live credential.
 """
 
 from __future__ import annotations
@@ -29,8 +29,10 @@ MORE_KINDS = {
     "service_token": (r"(?:gh[pousr]_|glpat-|xox[abprs]-|[sr]k_live_)[A-Za-z0-9_-]{16,}", 0, 20),
 }
 KINDS = {**BASE_KINDS, **MORE_KINDS}
-# A value with this many owners counts as copied.
-COPIED_OWNERS = 2
+# A value counts as copied when at least this many owners and this many repositories hold it. A live
+# key may leak to a few places, and a masked example costs less than a live key left readable.
+COPIED_OWNERS = 5
+COPIED_REPOSITORIES = 5
 MASK = "[secret]"
 
 _CANDIDATES = "array<struct<start: int, rank: int, kind: string, stop: int, value_start: int, hash: string>>"
@@ -71,26 +73,27 @@ def candidates(text: Column) -> Column:
 def ownership(found: DataFrame) -> DataFrame:
     """Per candidate hash of `found` (hash, owner, repository): its distinct owners and repositories.
 
-    Pairs are made distinct before they are counted, so a value that a third of the corpus repeats
-    is spread over tasks. A null owner or repository counts as one of its own.
+    Spark makes the values distinct before it counts them, so a hash that a third of the corpus
+    repeats is spread over tasks. A null owner or repository counts as one of its own.
     """
-    held = found.select("hash", F.struct("owner").alias("owner"), F.struct("owner", "repository").alias("repository"))
-    repositories = held.distinct().groupBy("hash", "owner").agg(F.count("*").alias("repositories"))
-    return repositories.groupBy("hash").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
+    return found.groupBy("hash").agg(F.count_distinct(F.struct("owner")).alias("owners"),
+                                     F.count_distinct(F.struct("repository")).alias("repositories"))
 
 
 def find_secrets(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", owner: str = "source",
-                 repository: str = "doc_id", copied_owners: int = COPIED_OWNERS) -> DataFrame:
-    """Per document: its id, all `candidates`, and `live`, those that fewer than `copied_owners` owners hold.
+                 copied_owners: int = COPIED_OWNERS, copied_repositories: int = COPIED_REPOSITORIES) -> DataFrame:
+    """Per document: its id, all `candidates`, and `live`, those not copied widely enough to be examples.
 
-    Null and empty texts have no candidates. Rows repeating an id keep a result each, but are one
-    repository; candidates of a row with a null id all count as live.
+    All copies of one text are one repository, whoever owns them. Null and empty texts have no
+    candidates. Rows repeating an id keep a result each; candidates of a row with a null id all
+    count as live.
     """
     found = materialize(documents.select(F.col(id_col).alias("doc_id"), F.col(owner).alias("owner"),
-                                         F.col(repository).alias("repository"),
+                                         F.sha2(F.col(text_col), 256).alias("repository"),
                                          candidates(F.col(text_col)).alias("candidates")), "secrets")
     each = found.select("doc_id", "owner", "repository", F.explode("candidates.hash").alias("hash"))
-    copied = materialize(ownership(each).where(F.col("owners") >= copied_owners), "secrets")
+    copied = materialize(ownership(each).where((F.col("owners") >= copied_owners)
+                                               & (F.col("repositories") >= copied_repositories)), "secrets")
     by_document = materialize(each.join(copied, "hash").groupBy("doc_id").agg(F.collect_set("hash").alias("copied")),
                               "secrets")
     live = F.expr("filter(candidates, c -> copied is null or not array_contains(copied, c.hash))")

@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from salesmart.llm.secret_scan import BASE_KINDS, find_secrets, mask_secrets, text_candidates
 from tests.llm.corpus import documents
 
@@ -33,7 +35,8 @@ def test_base_spans_equal_the_patterns():
 def test_copied_values_are_examples_and_the_rest_is_masked(spark):
     example, live = "AKIA" + "E" * 16, "0123456789abcdef01234567"
     texts = {1: f"é key {example} ok", 2: f"key {example}", 4: f"é token = {live} and {live}!", 5: None, 8: ""}
-    docs = documents(spark, texts)
+    texts |= {i: f"{i} other pages show {example}" for i in (10, 11, 13)}
+    docs = documents(spark, texts).withColumn("source", F.concat(F.lit("s"), "doc_id"))
     rows = {r.doc_id: r for r in find_secrets(docs).collect()}
     assert [len(rows[i].candidates) for i in (1, 2, 4, 5, 8)] == [1, 1, 3, 0, 0]
     assert [len(rows[i].live) for i in (1, 2, 4)] == [0, 0, 3]
@@ -41,3 +44,11 @@ def test_copied_values_are_examples_and_the_rest_is_masked(spark):
     assert masked.columns == docs.columns
     assert {r.doc_id: r.text for r in masked.collect()} == texts | {4: "é token = [secret] and [secret]!"}
     assert mask_secrets(docs.limit(0)).count() == 0
+
+
+def test_keys_in_few_sources_or_in_copies_of_one_text_are_live(spark):
+    leaked, reposted = "AKIA" + "L" * 16, "AKIA" + "R" * 16
+    texts = {1: f"deploy with {leaked}", 2: f"log of {leaked} today"} | {i: f"note {reposted}" for i in range(10, 20)}
+    docs = documents(spark, texts).withColumn("source", F.concat(F.lit("s"), "doc_id"))
+    assert {r.doc_id: len(r.live) for r in find_secrets(docs).collect()} == dict.fromkeys(texts, 1)
+    assert all("[secret]" in r.text and "AKIA" not in r.text for r in mask_secrets(docs).collect())
