@@ -214,7 +214,14 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 4, max_dist
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 4, max_distance: int = 4,
                          id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents without those whose group holds a smaller id; all columns stay."""
-    groups = near_duplicate_groups(documents, shingle_words, max_distance, id_col, text_col)
-    repeats = materialize(groups.where("component_id <> doc_id").select(F.col("doc_id").alias(id_col)).distinct(), "simhash")
-    return documents.join(repeats, id_col, "left_anti")
+    """One document of every group, the one with the smallest id; all columns stay.
+
+    Of rows that repeat that id only one stays, and rows with a null id stay only where their group has no other.
+    """
+    # Written, so that a row keeps its key however often the table is read.
+    keyed = materialize(documents.withColumn("_row", F.monotonically_increasing_id()), "simhash")
+    groups = near_duplicate_groups(keyed, shingle_words, max_distance, "_row", text_col).withColumnRenamed("doc_id", "_row")
+    rows = materialize(keyed.select("_row", F.col(id_col).alias("id")).join(groups, "_row"), "simhash")
+    kept = rows.groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull(), "id", "_row")).alias("kept")).select("kept._row")
+    repeats = materialize(rows.select("_row").join(kept, "_row", "left_anti"), "simhash")
+    return keyed.join(repeats, "_row", "left_anti").select(documents.columns)

@@ -87,3 +87,10 @@ def test_one_document_of_each_group_stays(spark):
     assert set(kept.columns) == set(docs.columns)
     assert sorted(r.doc_id for r in kept.collect()) == [3, 9, 11]
     assert simhash.drop_near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_repeated_rows_and_null_ids_leave_one_document(spark):
+    rows = [(3, prose(1, 60)), (3, prose(1, 60)), (None, prose(1, 60)), (None, prose(2, 60)), (None, prose(2, 60)),
+            (4, prose(3, 60)), (4, prose(4, 60))]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([rows[0], rows[3], rows[5], rows[6]], key=str)
