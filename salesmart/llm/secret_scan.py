@@ -85,29 +85,38 @@ def find_secrets(documents: DataFrame, id_col: str = "doc_id", text_col: str = "
     """Per document: its id, all `candidates`, and `live`, those not copied widely enough to be examples.
 
     All copies of one text are one repository, whoever owns them. Null and empty texts have no
-    candidates. Rows repeating an id keep a result each; candidates of a row with a null id all
-    count as live.
+    candidates. Rows with a null or repeated id are judged by their own text like all others.
     """
+    return _judged(documents, id_col, text_col, owner, copied_owners, copied_repositories).select("doc_id", "candidates", "live")
+
+
+def _judged(documents: DataFrame, id_col: str, text_col: str, owner: str, copied_owners: int,
+            copied_repositories: int) -> DataFrame:
+    """The rows of `find_secrets`, with the hash of each text as `repository`."""
     found = materialize(documents.select(F.col(id_col).alias("doc_id"), F.col(owner).alias("owner"),
                                          F.sha2(F.col(text_col), 256).alias("repository"),
-                                         candidates(F.col(text_col)).alias("candidates")), "secrets")
-    each = found.select("doc_id", "owner", "repository", F.explode("candidates.hash").alias("hash"))
+                                         candidates(F.col(text_col)).alias("candidates"),
+                                         F.monotonically_increasing_id().alias("row")), "secrets")
+    each = found.select("row", "owner", "repository", F.explode("candidates.hash").alias("hash"))
     copied = materialize(ownership(each).where((F.col("owners") >= copied_owners)
                                                & (F.col("repositories") >= copied_repositories)), "secrets")
-    by_document = materialize(each.join(copied, "hash").groupBy("doc_id").agg(F.collect_set("hash").alias("copied")),
-                              "secrets")
+    by_row = materialize(each.join(copied, "hash").groupBy("row").agg(F.collect_set("hash").alias("copied")), "secrets")
     live = F.expr("filter(candidates, c -> copied is null or not array_contains(copied, c.hash))")
-    return found.join(by_document, "doc_id", "left").select("doc_id", "candidates", live.alias("live"))
+    return found.join(by_row, "row", "left").select("doc_id", "repository", "candidates", live.alias("live"))
 
 
-def mask_secrets(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """All documents, with the values of live secrets replaced by a mask; other columns stay."""
-    live = find_secrets(documents, id_col, text_col, **options).where("size(live) > 0").select(
-        F.col("doc_id").alias(id_col), F.expr("transform(live, c -> named_struct('start', c.value_start, 'stop', c.stop))")
-        .alias("_ranges")).groupBy(id_col).agg(F.flatten(F.collect_list("_ranges")).alias("_ranges"))
+def mask_secrets(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", owner: str = "source",
+                 copied_owners: int = COPIED_OWNERS, copied_repositories: int = COPIED_REPOSITORIES) -> DataFrame:
+    """All documents, with the values of live secrets replaced by a mask; other columns stay.
+
+    Ranges are kept by the hash of their text, so they fit every row with that text, whatever its id.
+    """
+    judged = _judged(documents, id_col, text_col, owner, copied_owners, copied_repositories).where("size(live) > 0")
+    live = judged.groupBy(F.col("repository").alias("_digest")).agg(
+        F.first(F.expr("transform(live, c -> named_struct('start', c.value_start, 'stop', c.stop))")).alias("_ranges"))
     ranges = materialize(live.withColumn("_ranges", F.reverse(merged_ranges("_ranges"))), "secrets")
     masked = F.expr(f"""aggregate(_ranges, `{text_col}`,
         (t, r) -> overlay(t placing '{MASK}' from r.start + 1 for r.stop - r.start))""")
-    return (documents.join(ranges, id_col, "left")
+    return (documents.withColumn("_digest", F.sha2(F.col(text_col), 256)).join(ranges, "_digest", "left")
             .withColumn(text_col, F.when(F.col("_ranges").isNull(), F.col(text_col)).otherwise(masked))
             .select(documents.columns))

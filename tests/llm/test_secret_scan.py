@@ -52,3 +52,11 @@ def test_keys_in_few_sources_or_in_copies_of_one_text_are_live(spark):
     docs = documents(spark, texts).withColumn("source", F.concat(F.lit("s"), "doc_id"))
     assert {r.doc_id: len(r.live) for r in find_secrets(docs).collect()} == dict.fromkeys(texts, 1)
     assert all("[secret]" in r.text and "AKIA" not in r.text for r in mask_secrets(docs).collect())
+
+
+def test_rows_with_null_or_repeated_ids_are_masked_by_their_own_text(spark):
+    key = "AKIA" + "N" * 16
+    texts = [(None, f"first {key}"), (None, "nothing to hide in this one"), (7, f"{key} leads"), (7, "clean text under the same id"), (7, None)]
+    docs = spark.createDataFrame([(i, t, "s1") for i, t in texts], "doc_id long, text string, source string")
+    masked = [(r.doc_id, r.text) for r in mask_secrets(docs).collect()]
+    assert sorted(masked, key=str) == sorted([(i, t and t.replace(key, "[secret]")) for i, t in texts], key=str)
