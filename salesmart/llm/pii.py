@@ -33,7 +33,7 @@ _TITLE = "|".join(TITLES["f"] + TITLES["m"])
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d.])",
-    "card": r"(?<![\w.])\d(?:[ -]?\d){12,18}(?![\w])",
+    "card": r"(?<![\w.])\d(?:[ -]?\d){12,}(?![\w])",
     "phone": r"(?<!\w)(?:\+\d{1,3}[ .-]?)?\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?!\w)",
     "name": rf"(?<!\w)(?:{_TITLE})\.? ([^\W\d_]+(?:[ -][A-ZÀ-ÞА-Я][^\W\d_]+)?)",
 }
@@ -45,17 +45,41 @@ def _checksum_holds(digits: str) -> bool:
     return sum(d - 9 * (d > 9) for d in doubled) % 10 == 0
 
 
+def _cards(run: str) -> list[tuple[int, int]]:
+    """Places of the card numbers in a run of digit groups, which may hold codes and dates beside them.
+
+    The longest number that passes the checksum is taken. After the first group, a number starts
+    only with a group of four digits or more, or many rows of small figures would look like cards.
+    """
+    groups, found, first = [m.span() for m in re.finditer(r"\d+", run)], [], 0
+    while first < len(groups):
+        start, following = groups[first][0], first + 1
+        if not first or groups[first][1] - start >= 4:
+            for last in range(min(first + 19, len(groups)) - 1, first - 1, -1):
+                digits = re.sub(r"\D", "", run[start:groups[last][1]])
+                if 13 <= len(digits) <= 19 and _checksum_holds(digits):
+                    found.append((start, groups[last][1]))
+                    following = last + 1
+                    break
+        first = following
+    return found
+
+
 def text_entities(text: str | None) -> list[dict]:
     """Entities in order of place, without overlaps; where two overlap, the earlier kind of PATTERNS stays."""
     taken, found = [], []
     for kind, pattern in _COMPILED:
         for match in pattern.finditer(text or ""):
+            if kind == "card":
+                places = [(match.start() + a, match.start() + b) for a, b in _cards(match[0])]
+                places = [(a, b) for a, b in places if not any(a < e and s < b for s, e in taken)]
+                taken += places
+                found += [{"start": a, "stop": b, "kind": kind, "value": text[a:b]} for a, b in places]
+                continue
             group = 1 if kind == "name" else 0
             start, stop, value = match.start(group), match.end(group), match[group]
             if kind == "name" and not value[0].isupper() or any(start < e and s < stop for s, e in taken):
                 continue
-            if kind == "card" and not _checksum_holds(re.sub(r"\D", "", value)):
-                continue
             taken.append((start, stop))
             gender = "f" if kind == "name" and match[0][:start - match.start()].rstrip(". ") in TITLES["f"] else "m"
             found.append({"start": start, "stop": stop, "kind": f"name_{gender}" if kind == "name" else kind,

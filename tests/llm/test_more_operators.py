@@ -43,6 +43,16 @@ def test_surrogates_keep_type_and_identity(spark):
     assert len(set(found[6].split())) == 3
 
 
+def found_values(text):
+    return [e["value"] for e in pii.text_entities(text)]
+
+
+def test_cards_are_found_beside_other_digits():
+    for text in ["4111 1111 1111 1111 123", "4111111111111111 12/27", "no 12 4111-1111-1111-1111 12 2027"]:
+        assert [re.sub(r"\D", "", v) for v in found_values(text)] == ["4111111111111111"], text
+    assert found_values("4111 1111 1111 1112") == found_values("1 2 3 4 5 6 7 8 9 1 2 3 5 4") == []
+
+
 def test_neighbours_find_most_of_the_nearest(spark):
     pick = np.random.default_rng(1)
     vectors = pick.normal(size=(1500, 16)) + 3 * pick.normal(size=(12, 16))[pick.integers(0, 12, 1500)]
