@@ -34,9 +34,12 @@ PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d.])",
     "card": r"(?<![\w.])\d(?:[ -]?\d){12,}(?![\w])",
-    "phone": r"(?<!\w)(?:\+\d{1,3}[ .-]?)?\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?!\w)",
+    # The common grouping comes first, so that it doesn't take in digits that follow the number.
+    "phone": r"(?<!\w)(?:(?:\+\d{1,3}[ .-]?)?\(?\d{3}(?:\)[ .-]?|[ .-])\d{3}[ .-]\d{4}(?!\w)|\+\d(?:[ ./()-]{0,2}\d){7,14}(?!\d))",
     "name": rf"(?<!\w)(?:{_TITLE})\.? ([^\W\d_]+(?:[ -][A-ZÀ-ÞА-Я][^\W\d_]+)?)",
 }
+# Country codes where no separator ends them.
+_COUNTRY = re.compile(r"\+(?:\d{1,3}(?!\d)|[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})")
 _COMPILED = [(kind, re.compile(pattern, re.ASCII if kind != "name" else 0)) for kind, pattern in PATTERNS.items()]
 
 
@@ -110,7 +113,7 @@ def surrogate(kind: str, value: str, key: bytes, attempt: int = 0) -> str:
         drawn = "".join(next(digits) if c.isdigit() else c for c in value)
         return next(d for d in (drawn.replace("?", str(n)) for n in range(10)) if _checksum_holds(re.sub(r"\D", "", d)))
     if kind == "phone":
-        country = re.match(r"\+\d+", value)
+        country = _COUNTRY.match(value)
         kept = country.end() if country else 0
         return value[:kept] + re.sub(r"\d", lambda d: pick.choice("23456789"), value[kept:])
     script = "cyrillic" if re.match("[Ѐ-ӿ]", value) else "latin"

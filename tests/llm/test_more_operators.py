@@ -53,6 +53,14 @@ def test_cards_are_found_beside_other_digits():
     assert found_values("4111 1111 1111 1112") == found_values("1 2 3 4 5 6 7 8 9 1 2 3 5 4") == []
 
 
+def test_phone_numbers_are_found_in_any_grouping():
+    for number in ["+44 20 7946 0958", "+49 30 1234567", "(617)555-2870", "+16175552870", "+1 (617) 555-2870", "617-555-2870"]:
+        assert found_values(f"call {number}, or not") == [number]
+        drawn = pii.surrogate("phone", number, b"test key")
+        assert drawn != number and re.sub(r"\d", "0", drawn) == re.sub(r"\d", "0", number)
+    assert found_values("+1 617-555-2870 12 people") == ["+1 617-555-2870"]
+
+
 def test_neighbours_find_most_of_the_nearest(spark):
     pick = np.random.default_rng(1)
     vectors = pick.normal(size=(1500, 16)) + 3 * pick.normal(size=(12, 16))[pick.integers(0, 12, 1500)]
