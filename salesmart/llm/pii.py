@@ -1,9 +1,11 @@
 """Replacing personal data with surrogates of the same type.
 
-E-mail addresses, phone numbers, card numbers, IP addresses and titled names are found in whole
-texts. Each distinct value gets one surrogate for the whole corpus, drawn with a secret key and
-alike in script, format and gender, so that mentions of one person still belong together. Draws
-that clash with another surrogate or with a real value are repeated until all are distinct.
+E-mail addresses, phone numbers, card numbers, IP addresses and names are found in whole texts. A
+name is learned where it follows a title, and then found wherever the text mentions any word of it.
+Each distinct value gets one surrogate for the whole corpus, drawn with a secret key and alike in
+script, format and gender. Names get one for each word, so that the full and short forms of a name
+still belong together. Draws that clash with another surrogate or with a real value are repeated
+until all are distinct.
 """
 
 from __future__ import annotations
@@ -36,11 +38,51 @@ PATTERNS = {
     "card": r"(?<![\w.])\d(?:[ -]?\d){12,}(?![\w])",
     # The common grouping comes first, so that it doesn't take in digits that follow the number.
     "phone": r"(?<!\w)(?:(?:\+\d{1,3}[ .-]?)?\(?\d{3}(?:\)[ .-]?|[ .-])\d{3}[ .-]\d{4}(?!\w)|\+\d(?:[ ./()-]{0,2}\d){7,14}(?!\d))",
-    "name": rf"(?<!\w)(?:{_TITLE})\.? ([^\W\d_]+(?:[ -][A-ZÀ-ÞА-Я][^\W\d_]+)?)",
 }
 # Country codes where no separator ends them.
 _COUNTRY = re.compile(r"\+(?:\d{1,3}(?!\d)|[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})")
-_COMPILED = [(kind, re.compile(pattern, re.ASCII if kind != "name" else 0)) for kind, pattern in PATTERNS.items()]
+_COMPILED = [(kind, re.compile(pattern, re.ASCII)) for kind, pattern in PATTERNS.items()]
+
+# Small words inside names, which stay; words that may stand between a title and a name, or end one.
+_SMALL = r"(?:(?:van|von|vom|zu|zur|der|den|ter|ten|de|del|della|di|da|dos|du|la|le|el|al|bin|ibn)[ \xa0]+)*"
+_TITLED = re.compile(rf"(?<!\w)({_TITLE})(?:\.[ \xa0]*|[ \xa0]+)(?:(?:Dr|Prof)(?:\.[ \xa0]*|[ \xa0]+))*{_SMALL}")
+_NO_NAMES = {*TITLES["f"], *TITLES["m"], "Dr", "Prof", "Jr", "Sr", "II", "III", "IV"}
+_WORD = re.compile(r"[^\W\d_](?:[^\W\d_]|['’-](?!s\b)(?=[^\W\d_]))*")
+_GAP = re.compile(rf"[ \xa0]+{_SMALL}")
+_GAP_AFTER_INITIAL = re.compile(rf"\.?[ \xa0]*{_SMALL}")
+
+
+def _name_at(text: str, place: int) -> list[tuple[int, str]]:
+    """The words of the name that starts at a place: all capitalised words and initials in a row."""
+    words = []
+    while (match := _WORD.match(text, place)) and match[0][0].isupper() and match[0] not in _NO_NAMES:
+        if match[0] == "I" and text[match.end():match.end() + 1] != ".":
+            break
+        words.append((place, match[0]))
+        gap = (_GAP if len(match[0]) > 1 else _GAP_AFTER_INITIAL).match(text, match.end())
+        if not gap:
+            break
+        place = gap.end()
+    return words
+
+
+def _names(text: str) -> list[tuple[int, int, str, str]]:
+    """(start, stop, kind, value) for each word of the titled names, wherever it stands in the text."""
+    titled = [("f" if m[1] in TITLES["f"] else "m", _name_at(text, m.end())) for m in _TITLED.finditer(text)]
+    kinds, found = {}, {}
+    # Longer names come first: they tell which words are given names.
+    for gender, words in sorted(titled, key=lambda t: -len(t[1])):
+        for i, (start, word) in enumerate(words):
+            if len(word) == 1:
+                found[start] = (start, start + 1, "initial", word)
+            else:
+                kinds.setdefault(word, f"given_{gender}" if i < len(words) - 1 else
+                                 f"family_{gender}" if re.match("[Ѐ-ӿ]", word) else "family")
+    if kinds:
+        known = "|".join(map(re.escape, sorted(kinds, key=len, reverse=True)))
+        for match in re.finditer(rf"(?<!\w)(?:{known})(?!\w)", text):
+            found[match.start()] = (*match.span(), kinds[match[0]], match[0])
+    return list(found.values())
 
 
 def _checksum_holds(digits: str) -> bool:
@@ -69,7 +111,7 @@ def _cards(run: str) -> list[tuple[int, int]]:
 
 
 def text_entities(text: str | None) -> list[dict]:
-    """Entities in order of place, without overlaps; where two overlap, the earlier kind of PATTERNS stays."""
+    """Entities in order of place, without overlaps; where two overlap, the earlier kind of PATTERNS stays, and names come last."""
     taken, found = [], []
     for kind, pattern in _COMPILED:
         for match in pattern.finditer(text or ""):
@@ -79,14 +121,12 @@ def text_entities(text: str | None) -> list[dict]:
                 taken += places
                 found += [{"start": a, "stop": b, "kind": kind, "value": text[a:b]} for a, b in places]
                 continue
-            group = 1 if kind == "name" else 0
-            start, stop, value = match.start(group), match.end(group), match[group]
-            if kind == "name" and not value[0].isupper() or any(start < e and s < stop for s, e in taken):
-                continue
-            taken.append((start, stop))
-            gender = "f" if kind == "name" and match[0][:start - match.start()].rstrip(". ") in TITLES["f"] else "m"
-            found.append({"start": start, "stop": stop, "kind": f"name_{gender}" if kind == "name" else kind,
-                          "value": value.lower() if kind == "email" else value})
+            start, stop = match.span()
+            if not any(start < e and s < stop for s, e in taken):
+                taken.append((start, stop))
+                found.append({"start": start, "stop": stop, "kind": kind, "value": match[0].lower() if kind == "email" else match[0]})
+    found += [{"start": start, "stop": stop, "kind": kind, "value": value} for start, stop, kind, value in _names(text or "")
+              if not any(start < e and s < stop for s, e in taken)]
     return sorted(found, key=lambda e: e["start"])
 
 
@@ -116,11 +156,13 @@ def surrogate(kind: str, value: str, key: bytes, attempt: int = 0) -> str:
         country = _COUNTRY.match(value)
         kept = country.end() if country else 0
         return value[:kept] + re.sub(r"\d", lambda d: pick.choice("23456789"), value[kept:])
+    if kind == "initial":
+        return alike(value)
     script = "cyrillic" if re.match("[Ѐ-ӿ]", value) else "latin"
-    family = "".join(pick.choices(SYLLABLES[script], k=3 + extra)).capitalize()
-    if script == "cyrillic":
-        family += "ва" if kind == "name_f" else "в"
-    return f"{pick.choice(GIVEN_NAMES[kind[-1], script])} {family}" if re.search("[ -]", value) else family
+    if kind.startswith("given"):
+        return pick.choice(GIVEN_NAMES[kind[-1], script]) + "".join(pick.choices(SYLLABLES[script], k=attempt))
+    family = "".join(pick.choices(SYLLABLES[script], k=3 + attempt)).capitalize()
+    return family + {"family_f": "ва", "family_m": "в"}.get(kind, "")
 
 
 def _draw(key: bytes, attempt: int):
@@ -132,8 +174,12 @@ def _draw(key: bytes, attempt: int):
 
 
 def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
-    """(kind, value, surrogate) for the distinct entities, no two alike and none equal to a real value."""
-    settled = None
+    """(kind, value, surrogate) for the distinct entities, no two alike and none equal to a real value.
+
+    Initials are too few for that: they get any letter.
+    """
+    initials = entities.where("kind = 'initial'").select("kind", "value", _draw(key, 0)("kind", "value").alias("surrogate"))
+    entities, settled = entities.where("kind <> 'initial'"), None
     waiting, attempt = entities, 0
     while True:
         drawn = materialize(waiting.select("kind", "value", _draw(key, attempt)("kind", "value").alias("surrogate")), "pii")
@@ -145,7 +191,7 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
         settled = materialize(free if settled is None else settled.union(free), "pii")
         waiting = materialize(drawn.select("kind", "value").join(settled, ["kind", "value"], "left_anti"), "pii")
         if waiting.isEmpty():
-            return settled
+            return settled.union(initials)
         attempt += 1
         if attempt > 100:
             raise ValueError("too many distinct values for the surrogates that their format allows")
@@ -155,7 +201,7 @@ def replace_pii(documents: DataFrame, key: bytes, id_col: str = "doc_id", text_c
                 count_col: str = "n_replaced") -> DataFrame:
     """All documents with their entities replaced, and how many there were; other columns stay.
 
-    Null and empty texts stay as they are. Only texts that may hold an entity are shuffled.
+    Each word of a name counts. Null and empty texts stay as they are. Only texts that may hold an entity are shuffled.
     """
     @F.pandas_udf("array<struct<start: int, stop: int, kind: string, value: string>>")
     def entities(texts: pd.Series) -> pd.Series:

@@ -61,6 +61,20 @@ def test_phone_numbers_are_found_in_any_grouping():
     assert found_values("+1 617-555-2870 12 people") == ["+1 617-555-2870"]
 
 
+def test_whole_names_and_their_later_mentions_are_found():
+    assert found_values("Mr John Paul Smith called. John Smith left; Smith rang.") == ["John", "Paul", "Smith", "John", "Smith", "Smith"]
+    assert found_values("Mr. J. Smith met Mrs O'Brien. Smith's dog bit O'Brien.") == ["J", "Smith", "O'Brien", "Smith", "O'Brien"]
+    assert found_values("Herr Dr. Ludwig van Beethoven; the Smithsonian, Mr nobody") == ["Ludwig", "Beethoven"]
+
+
+def test_full_and_short_names_stay_one_person(spark):
+    texts = {1: "Mr John Smith and Mr Smith", 2: "Smith, said Mr J. Smith", 3: "Mrs Jones"}
+    found = {r.doc_id: r.text for r in pii.replace_pii(documents(spark, texts), b"test key").collect()}
+    family = found[1].split()[-1]
+    assert re.fullmatch(rf"Mr (\w+) {family} and Mr {family}", found[1]) and re.fullmatch(rf"{family}, said Mr [A-Z]\. {family}", found[2])
+    assert "Smith" not in found[1] + found[2] and "John" not in found[1] and found[3] not in ("Mrs Jones", f"Mrs {family}")
+
+
 def test_neighbours_find_most_of_the_nearest(spark):
     pick = np.random.default_rng(1)
     vectors = pick.normal(size=(1500, 16)) + 3 * pick.normal(size=(12, 16))[pick.integers(0, 12, 1500)]
