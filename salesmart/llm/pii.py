@@ -27,9 +27,28 @@ TITLES = {"f": ["Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "гос
 GIVEN_NAMES = {("f", "latin"): ["Anna", "Clara", "Elena", "Julia", "Laura", "Maria", "Nora", "Sofia"],
                ("m", "latin"): ["Adam", "Daniel", "Felix", "Hugo", "Leon", "Martin", "Oscar", "Paul"],
                ("f", "cyrillic"): ["Анна", "Вера", "Елена", "Ирина", "Мария", "Ольга"],
-               ("m", "cyrillic"): ["Антон", "Борис", "Иван", "Максим", "Олег", "Павел"]}
+               ("m", "cyrillic"): ["Антон", "Борис", "Иван", "Максим", "Олег", "Павел"],
+               ("f", "greek"): ["Άννα", "Ελένη", "Μαρία", "Σοφία"], ("m", "greek"): ["Γιώργος", "Νίκος", "Πέτρος", "Στέφανος"],
+               ("f", "hebrew"): ["דנה", "מאיה", "נועה", "שרה"], ("m", "hebrew"): ["אורי", "דוד", "יונתן", "משה"],
+               ("f", "arabic"): ["سارة", "فاطمة", "ليلى", "مريم"], ("m", "arabic"): ["أحمد", "خالد", "سامي", "يوسف"],
+               ("f", "devanagari"): ["अनिता", "मीरा", "राधा", "सीता"], ("m", "devanagari"): ["अमित", "मोहन", "राहुल", "विजय"],
+               ("f", "han"): ["芳", "娜", "敏", "静"], ("m", "han"): ["伟", "强", "军", "磊"],
+               ("f", "kana"): ["さくら", "ゆい", "はな", "あおい"], ("m", "kana"): ["たろう", "けんじ", "ひろし", "まこと"],
+               ("f", "hangul"): ["지은", "수진", "민지", "서연"], ("m", "hangul"): ["민준", "지훈", "성호", "현우"]}
 SYLLABLES = {"latin": "ba be bo da de do ka ke ko la le lo ma me mo na ne no ra re ro sa se so ta te to va ve vo".split(),
-             "cyrillic": "ба бе бо да де до ка ке ко ла ле ло ма ме мо на не но ра ре ро са се со та те то".split()}
+             "cyrillic": "ба бе бо да де до ка ке ко ла ле ло ма ме мо на не но ра ре ро са се со та те то".split(),
+             "greek": "βα βε βο δα δε δο κα κε κο λα λε λο μα με μο να νε νο ρα ρε ρο σα σε σο τα τε το".split(),
+             "hebrew": list("אבגדהוזחטילמנסעפקרשת"), "arabic": list("بتجحدرزسشصطعفقكلمنهي"),
+             "devanagari": "का की को गा गी गो ना नी नो मा मी मो रा री रो ला ली लो सा सी सो".split(),
+             "han": list("安白成德方光海和华江金林明平青山文新永云"), "kana": list("あいうえおかきくけこさしすせたなまみやり"),
+             "hangul": list("가나다라마바사아자하고노도로모보소오조호")}
+# Letters that tell a script; names in any other get Latin surrogates.
+SCRIPTS = {"cyrillic": "Ѐ-ӿ", "greek": "Ͱ-Ͽἀ-῿", "hebrew": "֐-׿", "arabic": "؀-ۿ", "devanagari": "ऀ-ॿ",
+           "han": "㐀-鿿", "kana": "぀-ヿ", "hangul": "가-힣"}
+# Vowel signs and accents, which belong to the letter before them.
+_MARKS = r"\u0300-\u036f\u0591-\u05c7\u064b-\u065f\u0670\u0900-\u0903\u093a-\u094f"
+# Scripts that put no spaces between words, or add endings without one.
+_UNSPACED = re.compile(f"[{SCRIPTS['han']}{SCRIPTS['kana']}{SCRIPTS['hangul']}]")
 
 _TITLE = "|".join(TITLES["f"] + TITLES["m"])
 PATTERNS = {
@@ -47,15 +66,25 @@ _COMPILED = [(kind, re.compile(pattern, re.ASCII)) for kind, pattern in PATTERNS
 _SMALL = r"(?:(?:van|von|vom|zu|zur|der|den|ter|ten|de|del|della|di|da|dos|du|la|le|el|al|bin|ibn)[ \xa0]+)*"
 _TITLED = re.compile(rf"(?<!\w)({_TITLE})(?:\.[ \xa0]*|[ \xa0]+)(?:(?:Dr|Prof)(?:\.[ \xa0]*|[ \xa0]+))*{_SMALL}")
 _NO_NAMES = {*TITLES["f"], *TITLES["m"], "Dr", "Prof", "Jr", "Sr", "II", "III", "IV"}
-_WORD = re.compile(r"[^\W\d_](?:[^\W\d_]|['’-](?!s\b)(?=[^\W\d_]))*")
+_WORD = re.compile(rf"[^\W\d_](?:[^\W\d_]|[{_MARKS}]|['’-](?!s\b)(?=[^\W\d_]))*")
 _GAP = re.compile(rf"[ \xa0]+{_SMALL}")
 _GAP_AFTER_INITIAL = re.compile(rf"\.?[ \xa0]*{_SMALL}")
 
 
+def _script(word: str) -> str:
+    return next((script for script, letters in SCRIPTS.items() if re.match(f"[{letters}]", word)), "latin")
+
+
 def _name_at(text: str, place: int) -> list[tuple[int, str]]:
-    """The words of the name that starts at a place: all capitalised words and initials in a row."""
+    """The words of the name that starts at a place: all capitalised words and initials in a row.
+
+    Where a script has no capitals, nothing shows where a name ends: two words count.
+    """
     words = []
-    while (match := _WORD.match(text, place)) and match[0][0].isupper() and match[0] not in _NO_NAMES:
+    while (match := _WORD.match(text, place)) and match[0] not in _NO_NAMES:
+        caseless = match[0][0].lower() == match[0][0].upper()
+        if not (len(words) < 2 if caseless else match[0][0].isupper()):
+            break
         if match[0] == "I" and text[match.end():match.end() + 1] != ".":
             break
         words.append((place, match[0]))
@@ -73,14 +102,15 @@ def _names(text: str) -> list[tuple[int, int, str, str]]:
     # Longer names come first: they tell which words are given names.
     for gender, words in sorted(titled, key=lambda t: -len(t[1])):
         for i, (start, word) in enumerate(words):
-            if len(word) == 1:
+            if len(word) == 1 and word.isupper():
                 found[start] = (start, start + 1, "initial", word)
             else:
                 kinds.setdefault(word, f"given_{gender}" if i < len(words) - 1 else
-                                 f"family_{gender}" if re.match("[Ѐ-ӿ]", word) else "family")
+                                 f"family_{gender}" if _script(word) == "cyrillic" else "family")
     if kinds:
-        known = "|".join(map(re.escape, sorted(kinds, key=len, reverse=True)))
-        for match in re.finditer(rf"(?<!\w)(?:{known})(?!\w)", text):
+        known = "|".join(re.escape(word) if _UNSPACED.match(word) and len(word) > 1 else rf"(?<!\w){re.escape(word)}(?![\w{_MARKS}])"
+                         for word in sorted(kinds, key=len, reverse=True))
+        for match in re.finditer(known, text):
             found[match.start()] = (*match.span(), kinds[match[0]], match[0])
     return list(found.values())
 
@@ -158,7 +188,7 @@ def surrogate(kind: str, value: str, key: bytes, attempt: int = 0) -> str:
         return value[:kept] + re.sub(r"\d", lambda d: pick.choice("23456789"), value[kept:])
     if kind == "initial":
         return alike(value)
-    script = "cyrillic" if re.match("[Ѐ-ӿ]", value) else "latin"
+    script = _script(value)
     if kind.startswith("given"):
         return pick.choice(GIVEN_NAMES[kind[-1], script]) + "".join(pick.choices(SYLLABLES[script], k=attempt))
     family = "".join(pick.choices(SYLLABLES[script], k=3 + attempt)).capitalize()

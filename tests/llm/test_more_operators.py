@@ -75,6 +75,16 @@ def test_full_and_short_names_stay_one_person(spark):
     assert "Smith" not in found[1] + found[2] and "John" not in found[1] and found[3] not in ("Mrs Jones", f"Mrs {family}")
 
 
+def test_names_keep_their_script():
+    for name in ["Νίκος Παπαδόπουλος", "Иван Петров", "יוסף כהן", "محمد علي", "राम शर्मा", "王 小明", "やまだ たろう", "김 민준"]:
+        found = pii.text_entities(f"Mr {name}, {name.split()[1]}.")
+        assert [e["value"] for e in found] == [*name.split(), name.split()[1]]
+        for e in found:
+            drawn = pii.surrogate(e["kind"], e["value"], b"test key")
+            assert pii._script(drawn) == pii._script(e["value"]) != "latin", (e, drawn)
+    assert found_values("Mr 王小明, 昨天王小明来了") == ["王小明", "王小明"]
+
+
 def test_neighbours_find_most_of_the_nearest(spark):
     pick = np.random.default_rng(1)
     vectors = pick.normal(size=(1500, 16)) + 3 * pick.normal(size=(12, 16))[pick.integers(0, 12, 1500)]
