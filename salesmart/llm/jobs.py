@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import (decontamination, mixing, neighbours, pii, quality_rules, secret_scan, simhash, token_counts, toxicity,
-                           warc)
+from salesmart.llm import (clustering, decontamination, host_rules, mixing, neighbours, pii, quality_rules, secret_scan, simhash,
+                           token_counts, toxicity, warc, whitening)
 from salesmart.llm.common import materialize, read_corpus
 
 
@@ -96,3 +97,26 @@ def archive_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
     return warc.archived_pages(read_corpus(spark, data_dir, "pages")).select(
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's coordinates along the sixteen directions of largest variance, each scaled to variance 1."""
+    return whitening.whiten(read_corpus(spark, data_dir, "embeddings"))
+
+
+def host_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents stay once failing ones and those of failing hosts are gone."""
+    return host_rules.judge_documents(read_corpus(spark, data_dir, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "host_rejected")
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's cluster, with a digest of the cluster's centroid and how tight clusters are."""
+    found = clustering.cluster_vectors(read_corpus(spark, data_dir, "embeddings"))
+
+    def of_cluster(values: list, kind: str) -> Column:
+        return F.element_at(F.lit(values or [0]).cast(f"array<{kind}>"), F.col("cluster") + 1)
+
+    digests = [hashlib.sha256(",".join(map(str, centroid)).encode()).hexdigest() for centroid in found.centroids]
+    return found.rows.select("vec_id", "cluster", "distance", of_cluster(found.inertia, "long").alias("cluster_inertia"),
+                             F.lit(sum(found.inertia)).cast("long").alias("inertia"), of_cluster(digests, "string").alias("centroid_sha256"))
