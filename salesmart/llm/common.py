@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +24,24 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+ROW_KEY = ["_file", "_row"]
+
+
+def with_row_key(df: DataFrame) -> DataFrame:
+    """`df` with ROW_KEY, which tells its rows apart however often it is read, also those that are equal.
+
+    Rows read from Parquet files are known by their place in them. Others are written once.
+    """
+    try:
+        keyed = df.withColumns({"_file": F.xxhash64("_metadata.file_path"), "_row": F.col("_metadata.row_index")})
+        # A join or explode repeats the place of a row.
+        if keyed.groupBy(*ROW_KEY).count().where("count > 1 or _row is null").isEmpty():
+            return keyed
+    except AnalysisException:
+        pass
+    return materialize(df.withColumns({"_file": F.lit(0).cast("long"), "_row": F.monotonically_increasing_id()}), "rows")
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of `edges` (columns a, b); component is its smallest node.
 

@@ -10,12 +10,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.llm.common import materialize
+from salesmart.llm.common import ROW_KEY, materialize, with_row_key
 from salesmart.operators.numbering import with_consecutive_ids
 
 SOURCE_WEIGHTS = (3, 1, 2)
 SHARE = 1.5
 MOST_COPIES = 2
+# A document's place in the draw. Equal rows differ in their place in the files only.
+PLACE = ["key", "doc_id", *ROW_KEY]
 
 
 def word_count(text: Column) -> Column:
@@ -59,16 +61,16 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = SOURCE_WEIGHTS
 
 def mixing_plan(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
                 seed: int = 0, **targets) -> tuple[DataFrame, DataFrame]:
-    """(documents as doc_id, source, size, key; sources with their target, copies and last drawn key).
+    """(`documents` with ROW_KEY, as doc_id, source, size and key; sources with target, copies and `last` place drawn).
 
-    A source takes `copies` of every document, and one more of those whose (key, doc_id) is at
-    most (`last_key`, `last_id`). The last document is drawn if that brings the source nearer to
-    its target. Rows that repeat an id count each; empty texts have size 0 and change no total.
+    A source takes `copies` of every document, and one more of those whose place in the draw (key,
+    doc_id, row) is at most `last`. The last document is drawn if that brings the source nearer to
+    its target. Rows that repeat an id have a place each; empty texts have size 0 and change no total.
     """
     text = F.col(text_col)
     rows = materialize(documents.select(
         F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), word_count(text).alias("size"),
-        exponential_key(F.col(id_col), prose_weight(text), seed).alias("key")), "mixing")
+        exponential_key(F.col(id_col), prose_weight(text), seed).alias("key"), *ROW_KEY), "mixing")
     sizes = materialize(rows.groupBy("source").agg(F.sum("size").alias("source_size")), "mixing")
     copies = F.floor(F.col("target") / F.nullif(F.col("source_size"), F.lit(0)))
     plan = materialize(source_targets(sizes, **targets).withColumn("copies", F.coalesce(copies, F.lit(0)).cast("int"))
@@ -76,37 +78,36 @@ def mixing_plan(documents: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     # Sorted by source and key over all tasks; sums per source and task give each task its start.
     partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    placed = materialize(rows.repartitionByRange(partitions, "source", "key", "doc_id")
+    placed = materialize(rows.repartitionByRange(partitions, "source", *PLACE)
                          .withColumn("part", F.spark_partition_id()), "mixing")
     before = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = materialize(placed.groupBy("source", "part").agg(F.sum("size").alias("sum"))
                          .select("source", "part", F.coalesce(F.sum("sum").over(before), F.lit(0)).alias("start"), "sum")
                          .join(plan.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
                          .where("start < rest").select("source", "part", "start", "rest"), "mixing")
-    running = Window.partitionBy("source", "part").orderBy("key", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
+    running = Window.partitionBy("source", "part").orderBy(*PLACE).rowsBetween(Window.unboundedPreceding, 0)
     drawn = (placed.alias("p").join(starts.alias("s"), F.expr("p.part = s.part and p.source <=> s.source"))
-             .select("p.source", "p.part", "key", "doc_id", "size", "start", "rest")
+             .select("p.source", "p.part", *PLACE, "size", "start", "rest")
              .withColumn("sum", F.col("start") + F.sum("size").over(running)).where("sum - size / 2 <= rest")
-             .groupBy("source").agg(F.max(F.struct("key", "doc_id")).alias("last")))
+             .groupBy("source").agg(F.max(F.struct(*PLACE)).alias("last")))
     plan = materialize(plan.alias("a").join(drawn.alias("d"), F.expr("a.source <=> d.source"), "left")
-                       .select("a.*", F.col("last.key").alias("last_key"), F.col("last.doc_id").alias("last_id")), "mixing")
+                       .select("a.*", "last"), "mixing")
     return rows, plan
 
 
-def _copies(plan: str, key: Column, doc_id: Column) -> Column:
+def _copies(last: str, copies: str, key: Column, doc_id: Column) -> Column:
     """How many copies of a document the plan of its source takes."""
-    last = F.struct(F.col(f"{plan}.last_key").alias("key"), F.col(f"{plan}.last_id").alias("doc_id"))
-    drawn = F.col(f"{plan}.last_key").isNotNull() & (F.struct(key.alias("key"), doc_id.alias("doc_id")) <= last)
-    return F.col(f"{plan}.copies") + F.when(drawn, 1).otherwise(0)
+    place = F.struct(key.alias("key"), doc_id.alias("doc_id"), *ROW_KEY)
+    return F.col(copies) + F.when(F.col(last).isNotNull() & (place <= F.col(last)), 1).otherwise(0)
 
 
 def mix(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
         **options) -> DataFrame:
     """Per document: doc_id, size, its source's size and target, and the words the mix takes of it."""
-    rows, plan = mixing_plan(documents, id_col, text_col, source_col, **options)
+    rows, plan = mixing_plan(with_row_key(documents), id_col, text_col, source_col, **options)
     return (rows.join(plan.alias("plan"), rows["source"].eqNullSafe(F.col("plan.source")))
             .select("doc_id", rows["source"], "size", "source_size", "target",
-                    (F.col("size") * _copies("plan", F.col("key"), F.col("doc_id"))).alias("taken")))
+                    (F.col("size") * _copies("last", "copies", F.col("key"), F.col("doc_id"))).alias("taken")))
 
 
 def mixed_documents(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
@@ -115,9 +116,10 @@ def mixed_documents(documents: DataFrame, id_col: str = "doc_id", text_col: str
 
     Keys are computed again where the texts are, so only the sources' small plan has to be joined.
     """
-    _, plan = mixing_plan(documents, id_col, text_col, source_col, seed=seed, **options)
+    keyed = with_row_key(documents)
+    _, plan = mixing_plan(keyed, id_col, text_col, source_col, seed=seed, **options)
     key = exponential_key(F.col(id_col), prose_weight(F.col(text_col)), seed)
     plan = plan.select(F.struct("*").alias("_plan"))
-    return (documents.withColumn("_key", key).join(plan, F.col(source_col).eqNullSafe(F.col("_plan.source")))
-            .withColumn("mix_copies", _copies("_plan", F.col("_key"), F.col(id_col)))
-            .where("mix_copies > 0").drop("_key", "_plan"))
+    return (keyed.withColumn("_key", key).join(plan, F.col(source_col).eqNullSafe(F.col("_plan.source")))
+            .withColumn("mix_copies", _copies("_plan.last", "_plan.copies", F.col("_key"), F.col(id_col)))
+            .where("mix_copies > 0").drop("_key", "_plan", *ROW_KEY))

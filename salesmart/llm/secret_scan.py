@@ -67,7 +67,7 @@ def candidates(text: Column) -> Column:
     def of(texts: pd.Series) -> pd.Series:
         return pd.Series([text_candidates(t) for t in texts])
 
-    return of(text)
+    return of.asNondeterministic()(text)  # keeps Spark from running it once per use
 
 
 def ownership(found: DataFrame) -> DataFrame:
@@ -87,36 +87,45 @@ def find_secrets(documents: DataFrame, id_col: str = "doc_id", text_col: str = "
     All copies of one text are one repository, whoever owns them. Null and empty texts have no
     candidates. Rows with a null or repeated id are judged by their own text like all others.
     """
-    return _judged(documents, id_col, text_col, owner, copied_owners, copied_repositories).select("doc_id", "candidates", "live")
+    found = materialize(_with_candidates(documents, text_col).select(
+        F.col(id_col).alias("doc_id"), F.col(owner).alias("_owner"), _repository(text_col), "_candidates", "_number"), "secrets")
+    return _judged(found, copied_owners, copied_repositories).select("doc_id", F.col("_candidates").alias("candidates"),
+                                                                     F.col("_live").alias("live"))
 
 
-def _judged(documents: DataFrame, id_col: str, text_col: str, owner: str, copied_owners: int,
-            copied_repositories: int) -> DataFrame:
-    """The rows of `find_secrets`, with the hash of each text as `repository`."""
-    found = materialize(documents.select(F.col(id_col).alias("doc_id"), F.col(owner).alias("owner"),
-                                         F.sha2(F.col(text_col), 256).alias("repository"),
-                                         candidates(F.col(text_col)).alias("candidates"),
-                                         F.monotonically_increasing_id().alias("row")), "secrets")
-    each = found.select("row", "owner", "repository", F.explode("candidates.hash").alias("hash"))
+def _with_candidates(documents: DataFrame, text_col: str) -> DataFrame:
+    """`documents` with their `_candidates`, and a `_number` for each row once this is written."""
+    return documents.withColumns({"_candidates": candidates(F.col(text_col)), "_number": F.monotonically_increasing_id()})
+
+
+def _repository(text_col: str) -> Column:
+    """All copies of a text count as one repository."""
+    return F.sha2(F.col(text_col), 256).alias("_repository")
+
+
+def _judged(found: DataFrame, copied_owners: int, copied_repositories: int) -> DataFrame:
+    """The written rows of `_with_candidates`, with `_owner` and `_repository`, and their `_live` candidates."""
+    each = found.select("_number", F.col("_owner").alias("owner"), F.col("_repository").alias("repository"),
+                        F.explode("_candidates.hash").alias("hash"))
     copied = materialize(ownership(each).where((F.col("owners") >= copied_owners)
                                                & (F.col("repositories") >= copied_repositories)), "secrets")
-    by_row = materialize(each.join(copied, "hash").groupBy("row").agg(F.collect_set("hash").alias("copied")), "secrets")
-    live = F.expr("filter(candidates, c -> copied is null or not array_contains(copied, c.hash))")
-    return found.join(by_row, "row", "left").select("doc_id", "repository", "candidates", live.alias("live"))
+    by_row = materialize(each.join(copied, "hash").groupBy("_number").agg(F.collect_set("hash").alias("_copied")), "secrets")
+    live = F.expr("filter(_candidates, c -> _copied is null or not array_contains(_copied, c.hash))")
+    return found.join(by_row, "_number", "left").withColumn("_live", live)
 
 
-def mask_secrets(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", owner: str = "source",
+def mask_secrets(documents: DataFrame, text_col: str = "text", owner: str = "source",
                  copied_owners: int = COPIED_OWNERS, copied_repositories: int = COPIED_REPOSITORIES) -> DataFrame:
     """All documents, with the values of live secrets replaced by a mask; other columns stay.
 
-    Ranges are kept by the hash of their text, so they fit every row with that text, whatever its id.
+    Only the few documents with candidates are written and joined to what is known of them; all
+    others are passed on where they are read.
     """
-    judged = _judged(documents, id_col, text_col, owner, copied_owners, copied_repositories).where("size(live) > 0")
-    live = judged.groupBy(F.col("repository").alias("_digest")).agg(
-        F.first(F.expr("transform(live, c -> named_struct('start', c.value_start, 'stop', c.stop))")).alias("_ranges"))
-    ranges = materialize(live.withColumn("_ranges", F.reverse(merged_ranges("_ranges"))), "secrets")
+    split = materialize(_with_candidates(documents, text_col).where("size(_candidates) > 0")
+                        .select("*", F.col(owner).alias("_owner"), _repository(text_col)), "secrets")
+    ranges = F.reverse(merged_ranges("transform(_live, c -> named_struct('start', c.value_start, 'stop', c.stop))"))
     masked = F.expr(f"""aggregate(_ranges, `{text_col}`,
         (t, r) -> overlay(t placing '{MASK}' from r.start + 1 for r.stop - r.start))""")
-    return (documents.withColumn("_digest", F.sha2(F.col(text_col), 256)).join(ranges, "_digest", "left")
-            .withColumn(text_col, F.when(F.col("_ranges").isNull(), F.col(text_col)).otherwise(masked))
-            .select(documents.columns))
+    changed = _judged(split, copied_owners, copied_repositories).withColumn("_ranges", ranges).withColumn(text_col, masked)
+    untouched = documents.where(F.size(candidates(F.col(text_col))) == 0)
+    return untouched.unionByName(changed.select(documents.columns))

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.common import connected_components, materialize
+from salesmart.llm.common import ROW_KEY, connected_components, materialize, with_row_key
 
 BITS = 64
 HASH_SEED = 42
@@ -106,7 +106,8 @@ def plan_masks(n: int, both: np.ndarray, max_distance: int) -> list[int]:
     plus one add up to max_distance + 1, no linked pair can exceed all of them. Among such
     allocations, dynamic programming picks the one with the least estimated work.
     """
-    p = np.diag(both) / max(n, 1)
+    n = max(n, 1)  # without rows every plan would cost the same, however many masks it has
+    p = np.diag(both) / n
     agree = p * p + (1 - p) * (1 - p)  # the chance that two fingerprints share a bit's value
     best: tuple[float, list] = (math.inf, [])
     for parts in range(2, min(max_distance + 1, 8) + 1):
@@ -195,6 +196,13 @@ def fingerprint_links(prints: DataFrame, max_distance: int) -> DataFrame:
     return (dealt.repartition(*group).sortWithinPartitions(*group).mapInPandas(compare, "a long, b long"))
 
 
+def _named_groups(distinct: DataFrame, max_distance: int) -> DataFrame:
+    """(fingerprint, component_id) of `distinct` (node, fingerprint); a group is named by its smallest node."""
+    groups = connected_components(fingerprint_links(distinct, max_distance))
+    return materialize(distinct.join(groups, "node", "left")
+                       .select("fingerprint", F.coalesce("component", "node").alias("component_id")), "simhash")
+
+
 def near_duplicate_groups(documents: DataFrame, shingle_words: int = 4, max_distance: int = 4,
                           id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per document: its id, `fingerprint` (bigint) and `component_id`, the smallest id in its group.
@@ -206,10 +214,7 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 4, max_dist
                                           fingerprint(F.col(text_col), shingle_words).alias("fingerprint")), "simhash")
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
                            .where("node is not null"), "simhash")
-    groups = connected_components(fingerprint_links(distinct, max_distance))
-    named = materialize(distinct.join(groups, "node", "left")
-                        .select("fingerprint", F.coalesce("component", "node").alias("component_id")), "simhash")
-    return prints.join(named, "fingerprint", "left").select("doc_id", "fingerprint", "component_id")
+    return prints.join(_named_groups(distinct, max_distance), "fingerprint", "left").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 4, max_distance: int = 4,
@@ -218,10 +223,11 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 4, max_dista
 
     Of rows that repeat that id only one stays, and rows with a null id stay only where their group has no other.
     """
-    # Written, so that a row keeps its key however often the table is read.
-    keyed = materialize(documents.withColumn("_row", F.monotonically_increasing_id()), "simhash")
-    groups = near_duplicate_groups(keyed, shingle_words, max_distance, "_row", text_col).withColumnRenamed("doc_id", "_row")
-    rows = materialize(keyed.select("_row", F.col(id_col).alias("id")).join(groups, "_row"), "simhash")
-    kept = rows.groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull(), "id", "_row")).alias("kept")).select("kept._row")
-    repeats = materialize(rows.select("_row").join(kept, "_row", "left_anti"), "simhash")
-    return keyed.join(repeats, "_row", "left_anti").select(documents.columns)
+    keyed = with_row_key(documents)
+    prints = materialize(keyed.select(*ROW_KEY, F.col(id_col).alias("id"),
+                                      fingerprint(F.col(text_col), shingle_words).alias("fingerprint")), "simhash")
+    distinct = materialize(prints.select("fingerprint").distinct().withColumn("node", F.col("fingerprint")), "simhash")
+    rows = prints.join(_named_groups(distinct, max_distance), "fingerprint")
+    kept = rows.groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull(), "id", *ROW_KEY)).alias("kept")).select("kept.*")
+    repeats = materialize(prints.select(*ROW_KEY).join(kept, ROW_KEY, "left_anti"), "simhash")
+    return keyed.join(repeats, ROW_KEY, "left_anti").select(documents.columns)

@@ -47,5 +47,20 @@ def test_targets_and_taken_words(spark):
     assert {r.doc_id: r.taken for r in rows if r.size} == {r.doc_id: r.size * copies.get(r.doc_id, 0) for r in rows if r.size}
 
 
+def test_repeated_rows_are_drawn_one_by_one(spark, tmp_path):
+    own = [(i, prose(i, 10), "big") for i in range(100)] + [(100, prose(100, 10), "big")] * 300
+    own += [(200 + i, prose(i, 10), "other") for i in range(200)]
+    docs = spark.createDataFrame(own, "doc_id long, text string, source string")
+    docs.write.parquet(str(tmp_path / "documents"))
+    for table in (docs, spark.read.parquet(str(tmp_path / "documents"))):
+        rows = mix(table).collect()
+        assert len(rows) == len(own)
+        copies = mixed_documents(table).collect()
+        for source in ("big", "other"):
+            target = next(r.target for r in rows if r.source == source)
+            assert abs(sum(r.taken for r in rows if r.source == source) - target) <= 10
+            assert abs(sum(10 * r.mix_copies for r in copies if r.source == source) - target) <= 10
+
+
 def test_empty_table(spark):
     assert mix(documents(spark, {1: "a"}).limit(0)).count() == 0
