@@ -1,8 +1,9 @@
 """Removing training documents that repeat benchmark passages, found through suffix arrays.
 
-Every task builds suffix arrays over its documents' words and binary-searches each suffix of
-each benchmark item in them. That yields the item's longest verbatim matches with their places,
-and every occurrence of its windows of a fixed number of words. Documents never leave their task.
+Every task builds suffix arrays over its documents' words and binary-searches the start of each
+suffix of each benchmark item in them. That yields every occurrence of the items' windows of a
+fixed number of words. Where a document has any, whole suffixes are searched for the items' longest
+verbatim matches with their places. Documents never leave their task.
 """
 
 from __future__ import annotations
@@ -35,10 +36,10 @@ def text_words(text: str | None) -> list[bytes]:
 
 
 class BenchmarkIndex:
-    """A block of benchmark items as word numbers, one row per suffix that starts a window.
+    """A block of benchmark items as word numbers, and their distinct windows with the items that hold each.
 
-    Items with equal words share their suffixes. An item of fewer words than a window, but not
-    none, counts as one window of its own length.
+    Items with equal words are one. An item of fewer words than a window, but not none, counts as
+    one window of its own length.
     """
 
     def __init__(self, items: list[tuple[str, str]], window: int):
@@ -47,16 +48,26 @@ class BenchmarkIndex:
             if words := tuple(text_words(text)):
                 texts.setdefault(words, []).append(item_id)
         self.vocabulary: dict[bytes, int] = {}
-        numbers = [np.array([self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in words], np.int32)
-                   for words in texts]
+        self.items = [np.array([self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in words], np.int32) for words in texts]
         self.item_ids = [sorted(set(ids)) for ids in texts.values()]
-        self.words = np.concatenate([*numbers, np.zeros(1, np.int32)])
-        begin = np.cumsum([0, *map(len, numbers)])
-        counts = [max(len(x) - window, 0) + 1 for x in numbers]
-        self.item = np.repeat(np.arange(len(numbers)), counts)
-        self.start = np.concatenate([np.arange(b, b + c) for b, c in zip(begin, counts)] or [np.empty(0, np.int64)])
-        self.length = begin[self.item + 1] - self.start
-        self.window = np.minimum(window, self.length)
+        self.window = window
+        words = np.concatenate([*self.items, np.zeros(window, np.int32)])
+        begin = np.cumsum([0, *map(len, self.items)])
+        counts = [max(len(x) - window, 0) + 1 for x in self.items]
+        item = np.repeat(np.arange(len(self.items)), counts)
+        start = np.concatenate([np.arange(b, b + c) for b, c in zip(begin, counts)] or [np.empty(0, np.int64)])
+        size = np.minimum(window, begin[item + 1] - start)
+        # Equal windows get equal numbers, one word deeper at a time.
+        same = np.zeros(len(start), np.int64)
+        for depth in range(window):
+            word = np.where(size > depth, words[start + depth], 0)
+            same = np.unique(same * (len(self.vocabulary) + 1) + word, return_inverse=True)[1]
+        _, one = np.unique(same, return_index=True)
+        self.size = size[one]
+        self.words = np.where(np.arange(window) < self.size[:, None], words[start[one][:, None] + np.arange(window)], 0)
+        pairs = np.unique(same * max(len(self.items), 1) + item)
+        self.holder = pairs % max(len(self.items), 1)  # items by window
+        self.holders = np.searchsorted(pairs // max(len(self.items), 1), np.arange(len(one) + 1))
 
 
 def suffix_array(words: np.ndarray, depth: int) -> np.ndarray:
@@ -88,20 +99,13 @@ def suffix_array(words: np.ndarray, depth: int) -> np.ndarray:
     return order
 
 
-def search(index: BenchmarkIndex, words: np.ndarray, suffixes: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Binary-search every benchmark suffix, one word deeper at a time.
-
-    Returns per suffix the range of places that hold its window (empty where none does), and the
-    length of its longest verbatim match with one place of it.
-    """
-    n = len(index.start)
-    low, high = np.zeros(n, np.int64), np.full(n, len(suffixes), np.int64)
-    first, last = np.zeros(n, np.int64), np.zeros(n, np.int64)
-    longest, place = np.zeros(n, np.int64), np.zeros(n, np.int64)
-    live = np.arange(n)
-    depth = 0
-    while len(live) and len(suffixes):
-        word = index.words[index.start[live] + depth]
+def search(index: BenchmarkIndex, words: np.ndarray, suffixes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Binary-search every distinct window, one word deeper at a time: the range of `suffixes` that start with it."""
+    low, high = np.zeros(len(index.size), np.int64), np.full(len(index.size), len(suffixes), np.int64)
+    live = np.arange(len(index.size))
+    for depth in range(index.window if len(suffixes) else 0):
+        live = live[(index.size[live] > depth) & (low[live] < high[live])]
+        word = index.words[live, depth]
         bounds = []
         for upper in (False, True):
             lo, hi = low[live], high[live]
@@ -112,53 +116,77 @@ def search(index: BenchmarkIndex, words: np.ndarray, suffixes: np.ndarray) -> tu
                 lo, hi = np.where(right, middle + 1, lo), np.where(open_ & ~right, middle, hi)
             bounds.append(lo)
         low[live], high[live] = bounds
-        live = live[bounds[0] < bounds[1]]
-        depth += 1
-        longest[live], place[live] = depth, suffixes[low[live]]
-        whole = live[index.window[live] == depth]
-        first[whole], last[whole] = low[whole], high[whole]
-        live = live[index.length[live] > depth]
-    return first, last, longest, place
+    return low, high
+
+
+def longest_matches(text: np.ndarray, items: list[np.ndarray]) -> list[tuple[int, int]]:
+    """(words, first place in the text) of each item's longest verbatim match; each item has one.
+
+    Text and items are ranked together by their first 1, 2, 4, ... words. Every item suffix is
+    then searched among the sorted suffixes of the text, where its longest match is a neighbour.
+    """
+    # A number of its own before each item keeps matches within it.
+    joined = np.concatenate([text, *[part for i, item in enumerate(items) for part in ([-1 - i], item)]])
+    ranks, step = [np.unique(joined, return_inverse=True)[1] + 1], 1
+    while step < max(map(len, items)):
+        after = np.concatenate([ranks[-1][step:], np.zeros(step, np.int64)])
+        ranks.append(np.unique(ranks[-1] * (len(joined) + 1) + after, return_inverse=True)[1] + 1)
+        step *= 2
+    begin = len(text) + 1 + np.cumsum([0, *(len(item) + 1 for item in items)])[:-1]
+    asked = np.concatenate([np.arange(b, b + len(item)) for b, item in zip(begin, items)])
+    heads = np.cumsum([0, *map(len, items)])[:-1]
+    order = np.argsort(ranks[-1][:len(text)], kind="stable")
+    near = np.searchsorted(ranks[-1][order], ranks[-1][asked])
+
+    def shared(places: np.ndarray) -> np.ndarray:
+        """How many words the suffixes at `places` have in common with those asked for."""
+        n = np.zeros(len(asked), np.int64)
+        for k in range(len(ranks) - 1, -1, -1):
+            a, b = places + n, asked + n
+            inside = b < len(joined)
+            n += (inside & (ranks[k][a * inside] == ranks[k][b * inside])).astype(np.int64) << k
+        return n
+
+    length = np.maximum(shared(order[np.maximum(near - 1, 0)]), shared(order[np.minimum(near, len(order) - 1)]))
+    best = np.maximum.reduceat(length, heads)
+    longest = length == np.repeat(best, [len(item) for item in items])
+    place = np.zeros(len(items), np.int64)
+    for size in np.unique(best):
+        k = int(size).bit_length() - 1
+
+        def key(at: np.ndarray) -> np.ndarray:  # equal for equal runs of `size` words
+            return ranks[k][at] * (len(joined) + 1) + ranks[k][at + size - (1 << k)]
+
+        runs, first = np.unique(key(np.arange(len(text) - size + 1)), return_index=True)
+        for i in np.flatnonzero(best == size):
+            own = asked[heads[i]:heads[i] + len(items[i])][longest[heads[i]:heads[i] + len(items[i])]]
+            place[i] = first[np.searchsorted(runs, key(own))].min()
+    return list(zip(best.tolist(), place.tolist()))
 
 
 def _shard_matches(index: BenchmarkIndex, numbers: list[np.ndarray]) -> Iterator[tuple[int, list, list]]:
     """(words, hit ranges, longest match per item) for every document of one shard."""
-    depth = int(index.length.max()) if len(index.length) else 1
     # A zero after each document keeps a match from running into the next one.
     begin = np.cumsum([0, *(len(x) + 1 for x in numbers)])
-    words = np.zeros(begin[-1] + depth + 1, np.int32)
+    words = np.zeros(begin[-1] + index.window + 1, np.int32)
     for b, x in zip(begin, numbers):
         words[b:b + len(x)] = x
-    suffixes = suffix_array(words, depth)
-    first, last, _, _ = search(index, words, suffixes)
-    count = last - first
-    query = np.repeat(np.arange(len(count)), count)
-    places = suffixes[np.arange(count.sum()) + np.repeat(first - np.cumsum(count) + count, count)]
-    hit = np.zeros(len(words) + 1, np.int32)
-    np.add.at(hit, places, 1)
-    np.add.at(hit, places + index.window[query], -1)
-    hit = np.cumsum(hit) > 0
-    # Windows that follow each other in both texts are one match: sort by item, diagonal and place.
-    item, diagonal = index.item[query], places - index.start[query]
-    order = np.lexsort((places, diagonal, item))
-    item, diagonal, places, size = item[order], diagonal[order], places[order], index.window[query][order]
-    new = np.ones(len(places), bool)
-    new[1:] = (item[1:] != item[:-1]) | (diagonal[1:] != diagonal[:-1]) | (places[1:] != places[:-1] + 1)
-    heads = np.flatnonzero(new)
-    lengths = np.diff(np.append(heads, len(places))) - 1 + size[heads]
-    document = np.searchsorted(begin, places[heads], side="right") - 1
-    order = np.lexsort((places[heads], -lengths, item[heads], document))
-    document, item, start, lengths = document[order], item[heads][order], places[heads][order], lengths[order]
-    best = np.ones(len(document), bool)
-    best[1:] = (document[1:] != document[:-1]) | (item[1:] != item[:-1])
-    document, item, start, lengths = document[best], item[best], start[best], lengths[best]
-    bounds = np.searchsorted(document, np.arange(len(numbers) + 1))
+    suffixes = suffix_array(words, index.window)
+    low, high = search(index, words, suffixes)
+    count = high - low
+    window = np.repeat(np.arange(len(count)), count)
+    places = suffixes[np.arange(count.sum()) + np.repeat(low - np.cumsum(count) + count, count)]
+    ends = np.bincount(places, minlength=len(words) + 1) - np.bincount(places + index.size[window], minlength=len(words) + 1)
+    hit = np.cumsum(ends) > 0
+    pairs = np.unique((np.searchsorted(begin, places, side="right") - 1) * max(len(count), 1) + window)
+    bounds = np.searchsorted(pairs // max(len(count), 1), np.arange(len(numbers) + 1))
     for d, (b, x) in enumerate(zip(begin, numbers)):
-        own = slice(bounds[d], bounds[d + 1])
         edges = np.flatnonzero(np.diff(np.concatenate(([False], hit[b:b + len(x)], [False])).astype(np.int8)))
+        found = pairs[bounds[d]:bounds[d + 1]] % max(len(count), 1)
+        items = np.unique(np.concatenate([index.holder[index.holders[w]:index.holders[w + 1]] for w in found])) if len(found) else []
+        matches = longest_matches(x, [index.items[i] for i in items]) if len(found) else []
         yield (len(x), [{"start": int(s), "stop": int(e)} for s, e in edges.reshape(-1, 2)],
-               [{"item_id": i, "words": int(n), "start": int(s - b)} for k, s, n in
-                zip(item[own], start[own], lengths[own]) for i in index.item_ids[k]])
+               [{"item_id": name, "words": n, "start": s} for i, (n, s) in zip(items, matches) for name in index.item_ids[i]])
 
 
 def _matches_udf(index: BenchmarkIndex, shard_words: int):

@@ -142,28 +142,29 @@ def _cards(run: str) -> list[tuple[int, int]]:
 
 def text_entities(text: str | None) -> list[dict]:
     """Entities in order of place, without overlaps; where two overlap, the earlier kind of PATTERNS stays, and names come last."""
-    taken, found = [], []
+    text, found = text or "", []
     for kind, pattern in _COMPILED:
-        for match in pattern.finditer(text or ""):
-            if kind == "card":
-                places = [(match.start() + a, match.start() + b) for a, b in _cards(match[0])]
-                places = [(a, b) for a, b in places if not any(a < e and s < b for s, e in taken)]
-                taken += places
-                found += [{"start": a, "stop": b, "kind": kind, "value": text[a:b]} for a, b in places]
-                continue
-            start, stop = match.span()
-            if not any(start < e and s < stop for s, e in taken):
-                taken.append((start, stop))
-                found.append({"start": start, "stop": stop, "kind": kind, "value": match[0].lower() if kind == "email" else match[0]})
-    found += [{"start": start, "stop": stop, "kind": kind, "value": value} for start, stop, kind, value in _names(text or "")
-              if not any(start < e and s < stop for s, e in taken)]
-    return sorted(found, key=lambda e: e["start"])
+        places = [match.span() for match in pattern.finditer(text)]
+        if kind == "card":
+            places = [(start + a, start + b) for start, stop in places for a, b in _cards(text[start:stop])]
+        found += [(start, stop, kind, text[start:stop].lower() if kind == "email" else text[start:stop]) for start, stop in places]
+    found += _names(text)
+    if len(found) > 1:
+        free, kept = bytearray(b"\1") * len(text), []  # places that no entity has taken yet
+        for entity in found:
+            start, stop = entity[:2]
+            if free.find(0, start, stop) < 0:
+                free[start:stop] = bytes(stop - start)
+                kept.append(entity)
+        found = kept
+    return [dict(zip(("start", "stop", "kind", "value"), entity)) for entity in sorted(found)]
 
 
 def surrogate(kind: str, value: str, key: bytes, attempt: int = 0) -> str:
     """The keyed replacement of one value: digits for digits, letters for letters, marks kept.
 
-    Later attempts may add letters to addresses and names, so a crowded format can't run out.
+    Later attempts may add letters to addresses and names, and digits to numbers, so a crowded
+    format can't run out.
     """
     pick = random.Random(hmac.new(key, f"{kind}\0{value}\0{attempt}".encode("utf-8", "surrogatepass"), hashlib.sha256).digest())
     extra = attempt // 4
@@ -176,8 +177,10 @@ def surrogate(kind: str, value: str, key: bytes, attempt: int = 0) -> str:
         local, domain = value.split("@")
         name, dot, top = domain.rpartition(".")
         return f"{alike(local + 'x' * extra)}@{alike(name)}{dot}{top}"
-    if kind == "ip":
-        return ".".join(str(pick.randint(1, 254)) for _ in range(4))
+    if kind == "ip":  # after many clashes, with a port
+        return ".".join(str(pick.randint(1, 254)) for _ in range(4)) + (f":{pick.randint(1024, 65535)}" if extra else "")
+    if kind in ("card", "phone"):
+        value = value[:1] + "0" * (attempt // 8) + value[1:] if kind == "card" else value + "0" * (attempt // 8)
     if kind == "card":
         digits = iter([*alike(re.sub(r"\D", "", value))[:-1], "?"])
         drawn = "".join(next(digits) if c.isdigit() else c for c in value)
@@ -223,8 +226,6 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
         if waiting.isEmpty():
             return settled.union(initials)
         attempt += 1
-        if attempt > 100:
-            raise ValueError("too many distinct values for the surrogates that their format allows")
 
 
 def replace_pii(documents: DataFrame, key: bytes, id_col: str = "doc_id", text_col: str = "text",

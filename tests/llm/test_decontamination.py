@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
-from salesmart.llm.decontamination import BenchmarkIndex, benchmark_matches, contamination, drop_contaminated
+import numpy as np
+
+from salesmart.llm.decontamination import BenchmarkIndex, benchmark_matches, contamination, drop_contaminated, longest_matches
 from tests.llm.corpus import documents, prose
 
 WORD = re.compile("[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -63,4 +66,27 @@ def test_removal_keeps_clean_rows_and_columns(spark):
 
 
 def test_items_without_words_have_no_windows():
-    assert len(BenchmarkIndex([("1", ""), ("2", "!?")], 10).start) == 0
+    assert len(BenchmarkIndex([("1", ""), ("2", "!?")], 10).size) == 0
+
+
+def test_longest_matches_equal_a_full_search():
+    pick = np.random.default_rng(4)
+    for _ in range(200):
+        text = pick.integers(0, 3, pick.integers(3, 40))
+        text[0] = 1
+        items = [np.concatenate([[1], pick.integers(1, 4, pick.integers(0, 12))]) for _ in range(3)]
+        for item, (n, place) in zip(items, longest_matches(text, items)):
+            runs = [(k, -j) for j in range(len(text)) for i in range(len(item)) for k in range(1, 1 + min(len(text) - j, len(item) - i))
+                    if (text[j:j + k] == item[i:i + k]).all()]
+            assert (n, -place) == max(runs, default=(0, 0))
+
+
+def test_repetitive_texts_and_items_take_little_time(spark):
+    long = "same " * 100_000
+    began = time.time()
+    rows = contamination(documents(spark, {1: long, 2: "same " * 9}), spark.createDataFrame([("x", long), ("y", "same " * 800)],
+                                                                                           "item_id string, text string")).collect()
+    assert found(rows) == {1: (100_000, 100_000, ["x", "y"]), 2: (9, 0, [])}
+    assert {(m.item_id, m.words, m.start) for m in rows[0].matches} | {(m.item_id, m.words, m.start) for m in rows[1].matches} == {
+        ("x", 100_000, 0), ("y", 800, 0)}
+    assert time.time() - began < 60

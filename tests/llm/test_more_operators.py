@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 import re
+import time
 
 import numpy as np
 import pytest
@@ -131,3 +132,16 @@ def test_archives_give_back_what_was_written(spark, tmp_path):
     assert {i: r.payload_bytes for i, r in rows.items()} == {i: len((h or "").encode()) for i, h in html.items()}
     assert all(bytes(rows[i].payload).decode() == (html[i] or "") for i in (1, 2, 3, 6))
     assert records.where("record_type = 'revisit' and target_uri like 'http%'").count() == 2
+
+
+def test_a_text_full_of_addresses_takes_little_time():
+    began = time.time()
+    text = " ".join(f"u{i}@example.org" for i in range(100_000))
+    found = pii.text_entities(text)
+    assert len(found) == 100_000 and found[7]["value"] == "u7@example.org" and time.time() - began < 20
+
+
+def test_crowded_formats_never_run_out():
+    values = {pii.surrogate(kind, value, b"test key", attempt) for attempt in range(60)
+              for kind, value in (("card", "4111 1111 1111 1111"), ("phone", "(617) 555-2870"), ("ip", "10.0.0.1"))}
+    assert len(values) > 170 and max(map(len, values)) > 20
