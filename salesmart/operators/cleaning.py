@@ -135,6 +135,21 @@ def clean_feed(ingested: DataFrame, on_error: str = "null", observation: Observa
     return rename_columns(typed).select(*CLEAN_FEED_COLUMNS)
 
 
+def clean_lines(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Raw feed lines (or only some `columns`) straight to the typed feed: numbered, parsed and written once.
+
+    The file name stays as an extra column.
+    """
+    columns = columns or FEED_TEXT_COLUMNS
+
+    def typed(rows: DataFrame) -> DataFrame:
+        return rename_columns(null_cells(rows).withColumns({c: PARSED_COLUMNS[c](F.col(c)) for c in columns if c in PARSED_COLUMNS}))
+
+    lines = raw.select(*FILE_ORDER, *columns)
+    numbered = with_consecutive_ids(lines, FILE_ORDER, "src_order", partitions=data_partitions(lines), prepare=typed)
+    return numbered.select(*[c for c in CLEAN_FEED_COLUMNS if c in numbered.columns], "file_name")
+
+
 def feed_validation(ingested: DataFrame) -> DataFrame:
     """Every present cell that the cleaning rules cannot read: (src_order, column_name, raw_value)."""
     cells = F.array(*[

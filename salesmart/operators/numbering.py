@@ -10,6 +10,7 @@ partition count, not by the data.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,7 +24,8 @@ _OFFSET = "_numbering_offset"
 
 
 def with_consecutive_ids(df: DataFrame, order_cols: list[str], id_col: str,
-                         start: int | Column = 1, partitions: int | None = None) -> DataFrame:
+                         start: int | Column = 1, partitions: int | None = None,
+                         prepare: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Add `id_col` numbering the rows start, start+1, ... ascending by `order_cols`.
 
     `partitions` fixes the number of ranges; pass it for tables that grow with the data (see
@@ -33,6 +35,8 @@ def with_consecutive_ids(df: DataFrame, order_cols: list[str], id_col: str,
     are split across partitions by a per-row tiebreak, so a group of equal keys holding a large
     share of the rows still spreads over many tasks. The result does not depend on how the
     input is partitioned. `start` may be a scalar Column, such as a stored maximum plus one.
+    `prepare` is a row-by-row step (no filter) that runs on the ranges before they are written, for
+    work that should spread over them and whose result later steps read.
     """
     spark = df.sparkSession
     keys = [*order_cols, _TIE]
@@ -44,8 +48,8 @@ def with_consecutive_ids(df: DataFrame, order_cols: list[str], id_col: str,
     # The partition index and the row's place within it, written once and read back, so that the
     # counts and the numbering below see the same placement, and a lost executor rereads files.
     placed_path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/numbering-{uuid.uuid4().hex}"
-    ranged.select("*", F.spark_partition_id().alias(_PART), F.monotonically_increasing_id().alias(_ROW)) \
-        .write.parquet(placed_path)
+    placed = ranged.select("*", F.spark_partition_id().alias(_PART), F.monotonically_increasing_id().alias(_ROW))
+    (prepare(placed) if prepare else placed).write.parquet(placed_path)
     placed = spark.read.parquet(placed_path)
     counts = placed.groupBy(_PART).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)

@@ -8,12 +8,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.draws import DEFAULT_SEED, draw_key
 from salesmart.operators.dedup import dedup_keep_first, first_row_per_group
-from salesmart.operators.numbering import data_partitions
+from salesmart.operators.numbering import data_partitions, with_consecutive_ids
 from salesmart.schemas import STRATUM
 from salesmart.session import write_once
 
@@ -50,16 +50,12 @@ def unsampled_rows(clean: DataFrame, sample: DataFrame) -> DataFrame:
 def draw_rows(pool: DataFrame, n: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """Exactly min(n, |pool|) distinct rows drawn without replacement, with their DRAW_RANK 1..n.
 
-    Only (draw key, src_order) pairs are ranked: first within groups dealt by hash, each of which keeps
-    its best n, then together. The n chosen pairs are written and fetch their rows by src_order.
+    Only (draw key, src_order) pairs are ranked, by ranges of the key over all tasks, so any n will
+    do. The n chosen pairs are written and fetch their rows by src_order.
     """
-    groups = data_partitions(pool)
-    order = ["_draw", "src_order"]
-    keys = pool.select("src_order", draw_key(seed, F.col("src_order")).alias("_draw"),
-                       F.pmod(F.xxhash64("src_order"), F.lit(groups)).alias("_group"))
-    best = keys.withColumn("_place", F.row_number().over(Window.partitionBy("_group").orderBy(*order))).where(F.col("_place") <= n)
-    chosen = (best.select(*order).orderBy(*order).limit(n)
-              .select("src_order", F.row_number().over(Window.orderBy(*order)).cast("long").alias(DRAW_RANK)))
+    keys = pool.select("src_order", draw_key(seed, F.col("src_order")).alias("_draw"))
+    ranked = with_consecutive_ids(keys, ["_draw", "src_order"], DRAW_RANK, partitions=data_partitions(pool))
+    chosen = ranked.where(F.col(DRAW_RANK) <= n).select("src_order", DRAW_RANK)
     return pool.join(write_once(chosen, "draw"), "src_order").select(*pool.columns, DRAW_RANK)
 
 

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.operators.cleaning import clean_feed, ingest_feed
+from salesmart.operators.cleaning import clean_lines, ingest_feed
 from salesmart.operators.dedup import dedup_keep_first
 from salesmart.operators.sampling import DRAW_RANK, SAMPLE_PART, all_present, load_order_key, representative_sample
 from salesmart.schemas import CLEAN_FEED_COLUMNS, STRATUM
@@ -31,8 +31,9 @@ def ingested_feed(spark: SparkSession, data_dir: str, columns: list[str] | None
     return ingest_feed(raw_feed(spark, data_dir), columns)
 
 
-def cleaned_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_feed(ingested_feed(spark, data_dir))
+def cleaned_feed(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """The typed feed, or only some of its raw `columns`."""
+    return clean_lines(raw_feed(spark, data_dir), columns).drop("file_name")
 
 
 def stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -59,7 +59,7 @@ def feed_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_null_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retailer code and name of every cleaned row that has both."""
-    return dedup.drop_null_keys(cleaned_feed(spark, data_dir))
+    return dedup.drop_null_keys(cleaned_feed(spark, data_dir, ["retailer", "retailer_id"]))
 
 
 def dedup_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:

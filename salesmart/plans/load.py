@@ -1,8 +1,9 @@
 """The star load: clean, deduplicate, sample, upsert the dimensions, then append the facts.
 
-Intermediate results that several steps read (the cleaned feed, the deduplicated feed, the
-sample) are written once to the warehouse's staging folder and read back, so each is computed
-once and a lost executor rereads shared files instead of rerunning the chain. Dimensions are
+The cleaned feed is read several times, so it should come from a written table, as `clean_lines`
+gives it; it is not copied again. The deduplicated feed and the sample are written once to the
+warehouse's staging folder and read back, so each is computed once and a lost executor rereads
+shared files instead of rerunning the chain. Dimensions are
 replaced (through staging) before any fact is written, and facts resolve their ids against the
 dimension tables as stored, so no fact can refer to a missing dimension row.
 """
@@ -46,9 +47,10 @@ class LoadResult:
     first_transaction_id: int
     observations: dict[str, Observation] = field(default_factory=dict)
     malformed: Observation | None = None
+    read: DataFrame | None = None
 
     def stage_counts(self) -> dict[str, int]:
-        return {stage: int(obs.get["n_rows"]) for stage, obs in self.observations.items()}
+        return {"read": self.read.count(), **{stage: int(obs.get["n_rows"]) for stage, obs in self.observations.items()}}
 
     def malformed_counts(self) -> dict[str, int]:
         """Per parsed column, the present cells that could not be read and were loaded as null."""
@@ -70,18 +72,17 @@ def load_star(warehouse: Warehouse, clean: DataFrame, sample: bool = True, min_r
     """
     if on_conflict not in ("update", "append"):
         raise ValueError("on_conflict must be 'update' or 'append'")
-    obs = {stage: _counter(stage) for stage in STAGES}
-    staged_clean = warehouse.stage("feed_clean", _counted(clean, obs["read"]))
+    obs = {stage: _counter(stage) for stage in STAGES[1:]}
     if sample:
-        deduped = warehouse.stage("dedup", _counted(dedup_keep_first(staged_clean), obs["deduplicated"]))
-        rows = warehouse.stage("sample", _counted(representative_sample(staged_clean, deduped, min_rows=min_rows,
+        deduped = warehouse.stage("dedup", _counted(dedup_keep_first(clean), obs["deduplicated"]))
+        rows = warehouse.stage("sample", _counted(representative_sample(clean, deduped, min_rows=min_rows,
                                                                          seed=seed), obs["sampled"]))
         load_order = load_order_key()
         retailer_rows = deduped.unionByName(rows.where(F.col(SAMPLE_PART) == 1).drop(SAMPLE_PART, DRAW_RANK))
     else:
-        rows = staged_clean
+        rows = clean
         load_order = F.col("src_order")
-        retailer_rows = staged_clean
+        retailer_rows = clean
         for stage in ("deduplicated", "sampled"):
             obs.pop(stage)
 
@@ -117,7 +118,7 @@ def load_star(warehouse: Warehouse, clean: DataFrame, sample: bool = True, min_r
                                          warehouse.read("location"),
                                          stored_facts.unionByName(facts.select(*FACT_COLUMNS))))
     warehouse.append("sales_transaction", _counted(facts.select(*FACT_COLUMNS), obs["written"]))
-    return LoadResult(first_transaction_id=int(first_id), observations=obs)
+    return LoadResult(first_transaction_id=int(first_id), observations=obs, read=clean)
 
 
 def load_feed(warehouse: Warehouse, ingested: DataFrame, strict: bool = False, **options) -> LoadResult:
@@ -129,7 +130,7 @@ def load_feed(warehouse: Warehouse, ingested: DataFrame, strict: bool = False, *
     """
     malformed = Observation(f"malformed_{uuid.uuid4().hex[:8]}")
     clean = clean_feed(ingested, on_error="raise" if strict else "null", observation=malformed)
-    result = load_star(warehouse, clean, **options)
+    result = load_star(warehouse, warehouse.stage("feed_clean", clean), **options)
     result.malformed = malformed
     return result
 

@@ -125,12 +125,13 @@ REFRESHED_ROW_COUNTS_SQL = (
 
 DAILY_SALES_AFTER_BATCH_SQL = daily(ALL_FACTS)
 
+# New sales are added plainly, so a null amount on either side leaves the day without a total.
 DAILY_SALES_KNOWN_DAYS_SQL = (
-    "WITH known AS (SELECT DISTINCT CAST(invoice_date AS DATE) AS sale_date FROM sale_facts), "
-    "rows_ AS (SELECT CAST(invoice_date AS DATE) AS sale_date, total_sales FROM sale_facts UNION ALL "
-    "SELECT CAST(invoice_date AS DATE), total_sales FROM new_sale_facts WHERE invoice_date IS NOT NULL "
-    "AND CAST(invoice_date AS DATE) IN (SELECT sale_date FROM known WHERE sale_date IS NOT NULL)) "
-    "SELECT sale_date, CAST(sum(total_sales) AS DECIMAL(18,2)) AS total_daily_sales FROM rows_ GROUP BY sale_date"
+    f"WITH known AS ({DAILY_SALES_SQL}), added AS (SELECT CAST(invoice_date AS DATE) AS sale_date, sum(total_sales) AS added, "
+    "count(*) > count(total_sales) AS unknown FROM new_sale_facts WHERE invoice_date IS NOT NULL GROUP BY 1) "
+    "SELECT k.sale_date, CAST(CASE WHEN a.sale_date IS NULL THEN k.total_daily_sales WHEN NOT a.unknown "
+    "THEN k.total_daily_sales + a.added END AS DECIMAL(18,2)) AS total_daily_sales "
+    "FROM known k LEFT JOIN added a ON k.sale_date = a.sale_date"
 )
 
 SQL = {

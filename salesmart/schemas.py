@@ -129,6 +129,38 @@ WAREHOUSE_TABLES = {
     "market_performance": MARKET_PERFORMANCE,
 }
 
+# The price of a product from one day to another; the last price has no last day yet.
+PRICE_HISTORY = T.StructType([
+    T.StructField("product_name", T.StringType(), True),
+    T.StructField("price_per_unit", MONEY, True),
+    T.StructField("first_day", T.DateType(), True),
+    T.StructField("last_day", T.DateType(), True),
+])
+
+# Delivered files by the load run that took them; transaction ids from the first one on are the run's.
+LOADED_FILES = T.StructType([
+    T.StructField("file_name", T.StringType(), True),
+    T.StructField("loaded_in_run", T.LongType(), True),
+    T.StructField("n_lines", T.LongType(), True),
+    T.StructField("n_facts", T.LongType(), True),
+    T.StructField("loaded_sales", MONEY, True),
+])
+LOAD_RUNS = T.StructType([
+    T.StructField("run", T.LongType(), True),
+    T.StructField("first_transaction_id", T.LongType(), True),
+])
+
+# Sums that the marts are made of, so that changed sales can be added to and taken from them exactly.
+_SUMS = [T.StructField("n_facts", T.LongType(), True), T.StructField("sales", T.DecimalType(38, 2), True),
+         T.StructField("n_sales", T.LongType(), True), T.StructField("units", T.LongType(), True), T.StructField("n_units", T.LongType(), True),
+         T.StructField("price", T.DecimalType(38, 0), True), T.StructField("n_price", T.LongType(), True)]
+PRODUCT_DAY_SUMS = T.StructType([T.StructField("product_id", T.LongType(), True), T.StructField("sale_date", T.DateType(), True), *_SUMS])
+LOCATION_SUMS = T.StructType([T.StructField("location_id", T.LongType(), True), *_SUMS,
+                              T.StructField("margin", T.DecimalType(38, 0), True), T.StructField("n_margin", T.LongType(), True)])
+
+SIDE_TABLES = {"price_history": PRICE_HISTORY, "loaded_files": LOADED_FILES, "load_runs": LOAD_RUNS,
+               "product_day_sums": PRODUCT_DAY_SUMS, "location_sums": LOCATION_SUMS}
+
 STRATUM = ["sales_method", "region", "state", "product_name"]
 COARSE_STRATUM = ["sales_method", "region", "state"]
 RETAILER_KEY = ["retailer_id", "retailer_name"]

@@ -11,7 +11,7 @@ from __future__ import annotations
 import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart import schemas
@@ -21,9 +21,24 @@ PRODUCT_LIFECYCLE_VIEW = "product_lifecycle_profitability"
 MARKET_PENETRATION_VIEW = "market_penetration_sales_performance"
 
 TABLE_SCHEMAS = {**schemas.WAREHOUSE_TABLES, "daily_sales_summary": schemas.DAILY_SALES_SUMMARY}
+# Tables that some jobs keep beside those that every warehouse has.
+SIDE_TABLES = schemas.SIDE_TABLES
 
 # What the daily summary's upkeep has stored beside the tables.
-UPKEEP_TABLES = ("daily_sales_increments", "daily_sales_covered_batches")
+UPKEEP_TABLES = ("daily_sales_increments", "daily_sales_covered_batches", "appended_sales_batches")
+
+
+def batch_measures() -> list[Column]:
+    """What tells a batch of sales from others: its row count and an order-free hash of its transaction ids."""
+    return [F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("transaction_id").cast("decimal(38,0)")).alias("h")]
+
+
+def batch_id(measured: Row | dict) -> str:
+    return f"n{measured['n']}-h{measured['h'] or 0}"
+
+
+def _schema(name: str):
+    return TABLE_SCHEMAS.get(name) or SIDE_TABLES[name]
 
 
 class Warehouse:
@@ -49,7 +64,7 @@ class Warehouse:
     def reset(self) -> "Warehouse":
         """Create every table empty, with its declared schema (drop and recreate)."""
         self.seeds.clear()
-        for name in UPKEEP_TABLES:  # moved out of the way: they belong to the old facts
+        for name in (*UPKEEP_TABLES, *SIDE_TABLES):  # moved out of the way: they belong to the old facts
             if self.has_folder(name):
                 self._rename(self.path(name), self._staging_path(name))
         for name, schema in TABLE_SCHEMAS.items():
@@ -59,7 +74,7 @@ class Warehouse:
         return self
 
     def _read_path(self, path: str, name: str) -> DataFrame | None:
-        schema = TABLE_SCHEMAS[name]
+        schema = _schema(name)
         if not self._exists(path):
             return None
         return self.spark.read.schema(schema).parquet(path).select(*[f.name for f in schema.fields])
@@ -97,7 +112,7 @@ class Warehouse:
         """A stored table, read with its declared schema and columns in declared order."""
         seeded = self._read_path(self.seeds[name], name) if name in self.seeds else None
         parts = [part for part in (seeded, self._own(name)) if part is not None]
-        return reduce(DataFrame.unionAll, parts) if parts else self.spark.createDataFrame([], TABLE_SCHEMAS[name])
+        return reduce(DataFrame.unionAll, parts) if parts else self.spark.createDataFrame([], _schema(name))
 
     def materialize(self, name: str) -> None:
         """Give a seeded table a folder that holds all of its rows, for readers of the folder itself."""
@@ -105,7 +120,7 @@ class Warehouse:
             self.replace(name, self.read(name))
 
     def _conform(self, name: str, df: DataFrame) -> DataFrame:
-        return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in TABLE_SCHEMAS[name].fields])
+        return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in _schema(name).fields])
 
     def _writer(self, name: str, df: DataFrame) -> DataFrameWriter:
         """A writer of the table's declared columns; the region history is stored by date."""
@@ -113,8 +128,16 @@ class Warehouse:
         return writer.partitionBy("snapshot_date") if name == "market_performance" else writer
 
     def append(self, name: str, df: DataFrame) -> None:
-        """Add rows to a table; nothing is checked for duplicates."""
+        """Add rows to a table; nothing is checked for duplicates.
+
+        A batch of sales is noted by its transaction ids, so that a later rebuild knows what it covers.
+        """
+        if name == "sales_transaction":
+            noted = Observation(f"batch_{uuid.uuid4().hex[:8]}")
+            df = df.observe(noted, *batch_measures())
         self._writer(name, df).mode("append").parquet(self.path(name))
+        if name == "sales_transaction":
+            self.spark.createDataFrame([(batch_id(noted.get),)], "batch_id string").write.mode("append").parquet(self.path(UPKEEP_TABLES[2]))
         self._refresh_views()
 
     def replace(self, name: str, df: DataFrame) -> None:
@@ -140,12 +163,12 @@ class Warehouse:
         self.materialize(name)
         if self._own(name) is None:
             self._conform(name, df).write.mode("overwrite").partitionBy(partition_col).parquet(self.path(name))
-            return
-        staged = self._staging_path(name)
-        self._conform(name, df).write.mode("overwrite").partitionBy(partition_col).parquet(staged)
-        (self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(staged).write
-         .option("partitionOverwriteMode", "dynamic").mode("overwrite")
-         .partitionBy(partition_col).parquet(self.path(name)))
+        else:
+            staged = self._staging_path(name)
+            self._conform(name, df).write.mode("overwrite").partitionBy(partition_col).parquet(staged)
+            (self.spark.read.schema(_schema(name)).parquet(staged).write
+             .option("partitionOverwriteMode", "dynamic").mode("overwrite")
+             .partitionBy(partition_col).parquet(self.path(name)))
         self._refresh_views()
 
     def _refresh_views(self) -> None:
