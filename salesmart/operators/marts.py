@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from salesmart.functions.bands import lifecycle_stage
 from salesmart.functions.rounding import cents_of, mean_of_micros_to_cents, micros_per_unit, ratio_rounded, scaled
@@ -113,7 +114,12 @@ def lifecycle_stages(totals: DataFrame) -> DataFrame:
 
 def product_analytics(facts: DataFrame, product: DataFrame) -> DataFrame:
     """The product mart: one row per sold product id, with ids numbered in product_id order."""
-    mart = _per_product(facts, product).select(
+    return product_mart(_per_product(facts, product))
+
+
+def product_mart(per_product: DataFrame) -> DataFrame:
+    """The product mart from each product's sums and stored price."""
+    mart = per_product.select(
         "product_id", "date_first_sold", "total_units_sold",
         F.col("_sales").cast(MONEY).alias("total_sales"),
         _profit().alias("total_profit"),
@@ -125,10 +131,11 @@ def product_analytics(facts: DataFrame, product: DataFrame) -> DataFrame:
     return numbered.select("product_analytics_id", *mart.columns)
 
 
-def _per_region(facts: DataFrame, location: DataFrame, product: DataFrame) -> DataFrame:
+def _per_region(facts: DataFrame, location: DataFrame, product: DataFrame, *keys: Column) -> DataFrame:
+    """Partial sums per region and, if given, further keys of the sale."""
     sales = sales_with_location_product(facts, location, product).select(
-        "region", "units_sold", "total_sales", unit_price().alias("_price"), unit_margin().alias("_margin"))
-    return sales.groupBy("region").agg(
+        "region", *keys, "units_sold", "total_sales", unit_price().alias("_price"), unit_margin().alias("_margin"))
+    return sales.groupBy(*sales.columns[:1 + len(keys)]).agg(
         F.sum("total_sales").alias("_sales"),
         F.sum("units_sold").alias("total_units_sold"),
         F.sum("_price").alias("_price_sum"), F.count("_price").alias("_price_n"),
@@ -163,16 +170,79 @@ def market_share(facts: DataFrame, location: DataFrame, product: DataFrame) -> D
 
 def market_performance(facts: DataFrame, location: DataFrame, product: DataFrame) -> DataFrame:
     """The region mart: total sales and units, mean unit price and margin, market share."""
-    return _per_region(facts, location, product).select(
-        "region",
+    return region_mart(_per_region(facts, location, product), total_sales_of(facts))
+
+
+def region_mart(per_region: DataFrame, all_sales: Column, *keys: str) -> DataFrame:
+    """The region mart from each region's sums and the sales of all facts, with further `keys` first."""
+    return per_region.select(
+        *keys, "region",
         F.col("_sales").cast(MONEY).alias("total_sales"),
         "total_units_sold",
         mean_to_cents(F.col("_price_sum"), F.col("_price_n")).alias("avg_sales_per_unit"),
         mean_to_cents(F.col("_margin_sum"), F.col("_margin_n")).alias("avg_margin_per_unit"),
-        _share(total_sales_of(facts)).alias("market_share"),
+        _share(all_sales).alias("market_share"),
     )
 
 
+def market_history(facts: DataFrame, location: DataFrame, product: DataFrame) -> DataFrame:
+    """The region mart as it was at the end of every day from the first to the last dated sale.
+
+    Sales are summed per region and day first. Running totals over these few rows then give every
+    day's figures, so no sale is read once per day.
+    """
+    dated = facts.where("invoice_date is not null")
+    day = F.to_date("invoice_date").alias("day")
+    daily = write_once(_per_region(dated, location, product, day), "region-days")
+    totals = write_once(dated.groupBy(day).agg(F.sum("total_sales").alias("_day_sales")), "days")
+    last = totals.select(F.max("day")).scalar()
+    first = totals.select(F.min("day")).scalar()
+
+    def running(c: str, window: WindowSpec) -> Column:
+        return F.sum(c).over(window.rowsBetween(Window.unboundedPreceding, 0)).alias(c)
+
+    # Regions appear with their first sale and stay.
+    grid = daily.groupBy("region").agg(F.min("day").alias("_first")).select(
+        F.col("region").alias("_region"), F.explode(F.sequence("_first", last)).alias("snapshot_date"))
+    sums = [c for c in daily.columns if c not in ("region", "day")]
+    to_date = grid.join(daily, F.expr("_region <=> region and snapshot_date = day"), "left").select(
+        F.col("_region").alias("region"), "snapshot_date",
+        *[running(c, Window.partitionBy("_region").orderBy("snapshot_date")) for c in sums])
+    days = facts.sparkSession.range(1).select(F.explode(F.sequence(first, last)).alias("snapshot_date"))
+    all_sales = days.join(totals, F.expr("snapshot_date = day"), "left").select(
+        "snapshot_date", running("_day_sales", Window.orderBy("snapshot_date")))  # one row per day
+    return region_mart(to_date.join(all_sales, "snapshot_date"), F.col("_day_sales"), "snapshot_date")
+
+
+def lifecycle_history(facts: DataFrame, product: DataFrame) -> DataFrame:
+    """Each lifecycle stage a product entered, from when to when, going by its units sold up to then."""
+    days = write_once(facts.where("invoice_date is not null").groupBy("product_id", F.to_date("invoice_date").alias("entered_on"))
+                      .agg(F.coalesce(F.sum("units_sold"), F.lit(0)).alias("units")), "product-days")
+    by_day = Window.partitionBy("product_id").orderBy("entered_on")  # one row per day
+    stages = days.withColumn("units_to_date", F.sum("units").over(by_day)).withColumn("lifecycle_stage", lifecycle_stage(F.col("units_to_date")))
+    entered = stages.withColumn("_before", F.lag("lifecycle_stage").over(by_day)).where("not (_before <=> lifecycle_stage)")
+    return entered.withColumn("left_on", F.lead("entered_on").over(by_day)).join(product, "product_id").select(
+        "product_id", "product_name", "lifecycle_stage", "entered_on", "left_on", "units_to_date")
+
+
+def sales_cube(facts: DataFrame, location: DataFrame, product: DataFrame) -> DataFrame:
+    """Sales by region, month and product with all subtotals; `grouped_by` names the columns that are not summed over.
+
+    Facts are first summed per location, month, product and retailer, so that the eight groupings
+    and the count of distinct retailers work on few rows.
+    """
+    few = facts.groupBy("location_id", F.trunc("invoice_date", "month").alias("month"), "product_id", "retailer_entry_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("total_sales").alias("sales"), F.sum("units_sold").alias("units"))
+    cells = few.join(location.select("location_id", "region"), "location_id").join(product.select("product_id"), "product_id")
+    keys = ["region", "month", "product_id"]
+    names = [F.when(F.grouping(k) == 0, F.lit(k)) for k in keys]
+    cube = cells.cube(*keys).agg(F.concat_ws("+", *names).alias("by"), F.sum("n").alias("n_sales"),
+                                 F.count_distinct("retailer_entry_id").alias("n_retailers"),
+                                 F.sum("sales").cast(MONEY).alias("total_sales"), F.sum("units").alias("total_units_sold"))
+    return cube.where("n_sales is not null").select(  # the grand total of no facts is no row
+        F.when(F.col("by") == "", "all").otherwise(F.col("by")).alias("grouped_by"), *keys, "n_sales", "n_retailers", "total_sales", "total_units_sold")
+
+
 def retailer_profitability(facts: DataFrame, retailer: DataFrame) -> DataFrame:
     """Per retailer entry with sales: sales, units, profit, margin on sales and share of all stored sales."""
     per_entry = facts.groupBy("retailer_entry_id").agg(
@@ -208,12 +278,17 @@ def monthly_region_sales(facts: DataFrame, location: DataFrame) -> DataFrame:
 
 def market_snapshot(facts: DataFrame, location: DataFrame, product: DataFrame, snapshot_date: str,
                     history: DataFrame | None = None) -> DataFrame:
-    """The region mart stamped with its snapshot date, ids continuing after the stored history.
+    """The region mart stamped with its snapshot date, ids continuing after the stored history."""
+    return dated_snapshot(market_performance(facts, location, product), snapshot_date, history)
+
+
+def dated_snapshot(mart: DataFrame, snapshot_date: str, history: DataFrame | None = None) -> DataFrame:
+    """A region mart as the snapshot of a date.
 
     Ids continue after the other dates' rows, so rerunning a date reproduces its rows exactly.
     """
     day = F.to_date(F.lit(snapshot_date))
-    mart = market_performance(facts, location, product).withColumn("snapshot_date", day)
+    mart = mart.withColumn("snapshot_date", day)
     others = history.where(~F.col("snapshot_date").eqNullSafe(day)) if history is not None else None
     start = next_id_after(others, "market_performance_id") if others is not None else 1
     numbered = with_consecutive_ids(mart, ["region"], "market_performance_id", start=start)

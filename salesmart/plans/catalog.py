@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.plans import dimension_jobs, feed_jobs, load_jobs, mart_jobs, repair_jobs
+from salesmart.plans import dimension_jobs, feed_jobs, history_jobs, load_jobs, mart_jobs, repair_jobs
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -84,4 +84,11 @@ JOBS: dict[str, Job] = {
         "remove_repeated_sales": repair_jobs.remove_repeated_sales,
         "market_snapshot_rerun": repair_jobs.market_snapshot_rerun,
         "warehouse_reset_reload": repair_jobs.warehouse_reset_reload,
+        "profit_at_sale_price": history_jobs.profit_at_sale_price,
+        "misread_amounts": history_jobs.misread_amounts,
+        "feed_conformed_load": history_jobs.feed_conformed_load,
+        "marts_from_changes": history_jobs.marts_from_changes,
+        "market_history_backfill": history_jobs.market_history_backfill,
+        "sales_cube": history_jobs.sales_cube,
+        "lifecycle_history": history_jobs.lifecycle_history,
 }

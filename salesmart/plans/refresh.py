@@ -12,8 +12,10 @@ import uuid
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from salesmart.operators.marts import daily_sales, market_snapshot, product_analytics
+from salesmart.operators.marts import daily_sales, market_history, market_snapshot, product_analytics
+from salesmart.operators.numbering import next_id_after, with_consecutive_ids
 from salesmart.plans.concurrency import run_side_by_side
+from salesmart.session import write_once
 from salesmart.sources.warehouse import Warehouse
 
 
@@ -39,6 +41,17 @@ def append_market_snapshot(warehouse: Warehouse, snapshot_date: str) -> Observat
     return obs
 
 
+def backfill_market_history(warehouse: Warehouse) -> None:
+    """Store the region mart of every day from the first to the last dated sale; a rerun replaces what it wrote."""
+    past = write_once(market_history(warehouse.read("sales_transaction"), warehouse.read("location"), warehouse.read("product")), "market-history")
+    first, last = past.agg(F.min("snapshot_date"), F.max("snapshot_date")).first()
+    if first is None:
+        return
+    others = warehouse.read("market_performance").where(~F.col("snapshot_date").between(first, last))
+    numbered = with_consecutive_ids(past, ["snapshot_date", "region"], "market_performance_id", start=next_id_after(others, "market_performance_id"))
+    warehouse.replace_partitions("market_performance", numbered, "snapshot_date")
+
+
 def rebuild_daily_summary(warehouse: Warehouse) -> Observation:
     """Replace the daily summary with daily sales over every stored fact."""
     from salesmart.plans.maintenance import reset_daily_increments

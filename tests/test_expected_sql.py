@@ -13,7 +13,9 @@ from tests.sql_check import compare, duckdb_rows
 SQL = expected_sql()
 # Jobs checked on the small copy with nulls, repeated rows and repeated keys as well.
 ODD_CHECKED = ["feed_ingest", "feed_clean", "feed_validation", "dedup_keep_first", "representative_sample",
-               "key_violations", "market_performance", "product_analytics", "daily_sales_incremental"]
+               "key_violations", "market_performance", "product_analytics", "daily_sales_incremental",
+               "daily_sales_incremental_ignore_new", "profit_at_sale_price", "misread_amounts", "feed_conformed_load",
+               "marts_from_changes", "market_history_backfill", "sales_cube", "lifecycle_history"]
 
 
 def test_every_job_has_expected_sql():
