@@ -86,14 +86,15 @@ def test_names_keep_their_script():
     assert found_values("Mr 王小明, 昨天王小明来了") == ["王小明", "王小明"]
 
 
-def test_neighbours_find_most_of_the_nearest(spark):
+@pytest.mark.parametrize("part_rows", [8_000, 300])
+def test_neighbours_find_most_of_the_nearest(spark, part_rows):
     pick = np.random.default_rng(1)
     vectors = pick.normal(size=(1500, 16)) + 3 * pick.normal(size=(12, 16))[pick.integers(0, 12, 1500)]
     vectors[700:1200] = vectors[700]  # a third of all rows are copies
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
     odd = [(5000, None), (5001, [0.0] * 16), (5002, [float("nan")] * 16), (5003, [None] * 16), (5004, [1.0])]
     table = spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>")
-    found = neighbours.nearest_neighbours(table, table.where("vec_id % 50 = 0")).toPandas()
+    found = neighbours.nearest_neighbours(table, table.where("vec_id % 50 = 0"), part_rows=part_rows).toPandas()
     unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     hits = 0
     for query in range(0, 1500, 50):
