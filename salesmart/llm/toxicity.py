@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from salesmart.llm.common import materialize
 
 SLOT_BITS = 18
-NGRAM_LENGTHS = (4, 5)
+NGRAM_LENGTHS = (4, 5, 6)
 # Labelled texts used for training, at most; chosen by a hash of their id.
 TRAINING_ROWS = 12_000
 THRESHOLD = 0.3
@@ -69,7 +69,7 @@ class ToxicityModel:
 
 
 def train(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-          label_col: str = "toxic", max_rows: int = TRAINING_ROWS, smoothing: float = 5.0,
+          label_col: str = "toxic", max_rows: int = TRAINING_ROWS, smoothing: float = 10.0,
           regularization: float = 1e-4) -> ToxicityModel:
     """Fit a model on labelled documents, at most `max_rows` of them.
 
