@@ -200,8 +200,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, id_co
     which can't be among the nearest. Both tables may be of any size.
     """
     def usable(df: DataFrame) -> DataFrame:
-        return df.select(F.col(id_col).alias("vec_id"), F.col(vector_col).cast("array<double>").alias("vector")).where(
-            "vec_id is not null and exists(vector, x -> x <> 0) and forall(vector, x -> x is not null and abs(x) < double('inf'))")
+        return df.select(F.col(id_col).alias("vec_id"), F.col(vector_col).alias("vector")).where(
+            "vec_id is not null and exists(vector, x -> x <> 0) and forall(vector, x -> x is not null and abs(double(x)) < double('inf'))")
 
     spark = vectors.sparkSession
     rows = usable(vectors)
