@@ -91,4 +91,6 @@ JOBS: dict[str, Job] = {
         "market_history_backfill": history_jobs.market_history_backfill,
         "sales_cube": history_jobs.sales_cube,
         "lifecycle_history": history_jobs.lifecycle_history,
+        "quarterly_sales_profile": history_jobs.quarterly_sales_profile,
+        "products_sold_together": history_jobs.products_sold_together,
 }

@@ -7,6 +7,8 @@ loads its files whole.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,7 +43,8 @@ def load_deliveries(warehouse: Warehouse, folder: str) -> DataFrame:
     known = warehouse.read("loaded_files")
     files = write_once(spark.read.format("binaryFile").load(folder).select("path", F.col("_metadata.file_path").alias("file_name"))
                        .join(known.select("file_name"), "file_name", "left_anti"), "deliveries")
-    new = [r.path for r in files.select("path").collect()]  # the paths of one run's files
+    # The paths of one run's files, in which signs of path patterns stand for themselves.
+    new = [re.sub(r"([\[\]{}*?\\])", r"\\\1", r.path) for r in files.select("path").collect()]
     if not new:
         return known
     run = (warehouse.read("load_runs").agg(F.max("run")).first()[0] or 0) + 1

@@ -68,6 +68,20 @@ LIFECYCLE_HISTORY_SQL = (
     "SELECT product_id, product_name, stage AS lifecycle_stage, day AS entered_on, lead(day) OVER (PARTITION BY product_id ORDER BY day) "
     "AS left_on, units_to_date FROM marked WHERE before IS DISTINCT FROM stage")
 
+# Every subset of every basket is listed and counted, which only a small table allows.
+SOLD_TOGETHER_SQL = (
+    "WITH RECURSIVE sold AS (SELECT DISTINCT location_id, CAST(invoice_date AS DATE) AS day, product_id FROM sale_facts "
+    "WHERE location_id IS NOT NULL AND invoice_date IS NOT NULL AND product_id IS NOT NULL), "
+    "total AS (SELECT count(DISTINCT (location_id, day)) AS n FROM sold), "
+    "sets AS (SELECT location_id, day, [product_id] AS products, product_id AS last FROM sold UNION ALL "
+    "SELECT s.location_id, s.day, list_append(s.products, b.product_id), b.product_id FROM sets s JOIN sold b "
+    "ON s.location_id = b.location_id AND s.day = b.day AND b.product_id > s.last), "
+    "counted AS (SELECT products, count(*) AS n_baskets FROM sets GROUP BY 1), "
+    "frequent AS (SELECT products, n_baskets FROM counted, total WHERE len(products) > 1 AND n_baskets >= 0.0005 * n), "
+    "members AS (SELECT products, n_baskets, unnest(products) AS product_id FROM frequent) "
+    "SELECT m.products, m.n_baskets, round(m.n_baskets / any_value(t.n) / product(c.n_baskets / t.n), 3) AS lift "
+    "FROM members m JOIN counted c ON c.products = [m.product_id], total t GROUP BY 1, 2")
+
 SQL = {
     "profit_at_sale_price": PROFIT_AT_VALID_PRICE_SQL,
     "misread_amounts": MISREAD_AMOUNTS_SQL,
@@ -76,4 +90,5 @@ SQL = {
     "market_history_backfill": MARKET_HISTORY_SQL,
     "sales_cube": SALES_CUBE_SQL,
     "lifecycle_history": LIFECYCLE_HISTORY_SQL,
+    "products_sold_together": SOLD_TOGETHER_SQL,
 }

@@ -158,8 +158,18 @@ PRODUCT_DAY_SUMS = T.StructType([T.StructField("product_id", T.LongType(), True)
 LOCATION_SUMS = T.StructType([T.StructField("location_id", T.LongType(), True), *_SUMS,
                               T.StructField("margin", T.DecimalType(38, 0), True), T.StructField("n_margin", T.LongType(), True)])
 
+# Sketches of the sales of one region and day; a day has several rows when sales came in later.
+DAILY_SALE_SKETCHES = T.StructType([
+    T.StructField("region", T.StringType(), True),
+    T.StructField("sale_date", T.DateType(), True),
+    T.StructField("n_sales", T.LongType(), True),
+    T.StructField("retailers", T.BinaryType(), True),
+    T.StructField("amounts", T.BinaryType(), True),
+])
+
 SIDE_TABLES = {"price_history": PRICE_HISTORY, "loaded_files": LOADED_FILES, "load_runs": LOAD_RUNS,
-               "product_day_sums": PRODUCT_DAY_SUMS, "location_sums": LOCATION_SUMS}
+               "product_day_sums": PRODUCT_DAY_SUMS, "location_sums": LOCATION_SUMS,
+               "daily_sale_sketches": DAILY_SALE_SKETCHES}
 
 STRATUM = ["sales_method", "region", "state", "product_name"]
 COARSE_STRATUM = ["sales_method", "region", "state"]

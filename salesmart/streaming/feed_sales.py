@@ -2,8 +2,9 @@
 
 Lines are known by (file_name, line_no). The keys seen so far are the stream's state and stay in its
 checkpoint, however old, because a line may be delivered again at any time; sessions with long
-histories should use the RocksDB state store. Each micro-batch stores its sales per day in a folder
-of its own, so a batch that is replayed after a crash replaces itself, and the summary is their sum.
+histories should use the RocksDB state store. Each micro-batch adds its sales per day to the totals that
+the batch before it left, and stores them in a folder of its own. So a batch that is replayed after a
+crash replaces itself, and no batch reads more than one row per day of what came before.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from salesmart.operators.sampling import all_present
 from salesmart.schemas import FEED_ROWS, LOCATION_KEY, MONEY
 from salesmart.sources.feed import FILE_ORDER
 
+SUMS = ["n_sales", "total_daily_sales"]
 SUMMARY_SCHEMA = "sale_date date, n_sales bigint, total_daily_sales decimal(18,2)"
 
 
@@ -32,9 +34,13 @@ def feed_sales(lines: DataFrame) -> DataFrame:
 def run_feed_sales_stream(spark: SparkSession, feed_path: str, summary_path: str, checkpoint_path: str) -> None:
     """Count every feed file not yet counted, then stop; a later run goes on from there."""
     def add(batch: DataFrame, batch_id: int) -> None:
-        batch.groupBy("sale_date").agg(F.count("*").alias("n_sales"), F.sum("total_sales").cast(MONEY).alias("total_daily_sales")) \
-            .write.mode("overwrite").parquet(f"{summary_path}_batches/batch={batch_id}")
-        read_days(spark, f"{summary_path}_batches").write.mode("overwrite").parquet(summary_path)
+        days = batch.withColumns({"n_sales": F.lit(1).cast("long"), "total_daily_sales": F.col("total_sales")}).select("sale_date", *SUMS)
+        if batch_id:
+            days = days.unionByName(read_feed_sales(spark, f"{summary_path}_totals/batch={batch_id - 1}"))
+        totals = f"{summary_path}_totals/batch={batch_id}"
+        days.groupBy("sale_date").agg(F.sum("n_sales").alias("n_sales"), F.sum("total_daily_sales").cast(MONEY).alias("total_daily_sales")) \
+            .write.mode("overwrite").parquet(totals)
+        read_feed_sales(spark, totals).write.mode("overwrite").parquet(summary_path)
 
     lines = spark.readStream.schema(FEED_ROWS).parquet(feed_path)
     query = (feed_sales(lines).writeStream.foreachBatch(add).option("checkpointLocation", checkpoint_path)
@@ -42,11 +48,5 @@ def run_feed_sales_stream(spark: SparkSession, feed_path: str, summary_path: str
     query.awaitTermination()
 
 
-def read_days(spark: SparkSession, path: str) -> DataFrame:
-    """Stored days added up."""
-    return spark.read.schema(SUMMARY_SCHEMA).parquet(path).groupBy("sale_date").agg(
-        F.sum("n_sales").alias("n_sales"), F.sum("total_daily_sales").cast(MONEY).alias("total_daily_sales"))
-
-
 def read_feed_sales(spark: SparkSession, summary_path: str) -> DataFrame:
     return spark.read.schema(SUMMARY_SCHEMA).parquet(summary_path)

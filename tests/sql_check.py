@@ -23,6 +23,8 @@ def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, list):
+        return tuple(_norm(x) for x in v)
     if isinstance(v, decimal.Decimal):
         return format(v.normalize(), "f")
     if isinstance(v, float):

@@ -26,7 +26,7 @@ def test_files_are_loaded_once_whatever_happens(spark, warehouse, tmp_path, monk
     first = {"a.csv": (1, 2, 2, 2), "empty.csv": (1, 0, 0, None)}
     assert loaded(deliveries.load_deliveries(warehouse, str(tmp_path))) == first
     write(tmp_path, "b.csv", ["$4.00", None], HEADER[::-1])
-    write(tmp_path, "c d.csv", ["$8.00"])
+    write(tmp_path, "c [d].csv", ["$8.00"])
 
     real = warehouse.append
 
@@ -42,7 +42,7 @@ def test_files_are_loaded_once_whatever_happens(spark, warehouse, tmp_path, monk
     monkeypatch.setattr(warehouse, "append", real)
     for _ in range(2):
         rows = loaded(deliveries.load_deliveries(warehouse, str(tmp_path)))
-        assert rows == first | {"b.csv": (2, 2, 2, 4), "c%20d.csv": (2, 1, 1, 8)}
+        assert rows == first | {"b.csv": (2, 2, 2, 4), "c%20%5Bd%5D.csv": (2, 1, 1, 8)}
         facts = warehouse.read("sales_transaction")
         assert facts.count() == facts.select("transaction_id").distinct().count() == 5
         assert warehouse.read("product").count() == warehouse.read("location").count() == warehouse.read("retailer").count() == 1

@@ -15,11 +15,13 @@ SQL = expected_sql()
 ODD_CHECKED = ["feed_ingest", "feed_clean", "feed_validation", "dedup_keep_first", "representative_sample",
                "key_violations", "market_performance", "product_analytics", "daily_sales_incremental",
                "daily_sales_incremental_ignore_new", "profit_at_sale_price", "misread_amounts", "feed_conformed_load",
-               "marts_from_changes", "market_history_backfill", "sales_cube", "lifecycle_history"]
+               "marts_from_changes", "market_history_backfill", "sales_cube", "lifecycle_history", "products_sold_together"]
+# Estimates, which have a test of their own.
+ESTIMATED = ["quarterly_sales_profile"]
 
 
 def test_every_job_has_expected_sql():
-    assert sorted(SQL) == sorted(JOBS)
+    assert sorted([*SQL, *ESTIMATED]) == sorted(JOBS)
 
 
 def _check(spark, data_dir: str, name: str) -> None:
@@ -30,7 +32,7 @@ def _check(spark, data_dir: str, name: str) -> None:
     assert diff is None, f"{name}: {diff}"
 
 
-@pytest.mark.parametrize("name", sorted(JOBS))
+@pytest.mark.parametrize("name", sorted(SQL))
 def test_job_matches_sql_smallest_scale(spark, data_root, name):
     _check(spark, os.path.join(data_root, "sf0.001"), name)
 
