@@ -21,7 +21,7 @@ def folder(spark, tmp_path_factory):
     path = str(tmp_path_factory.mktemp("corpus"))
     texts = {i: prose(i, 60) for i in range(1, 121)}
     texts |= {i: f"{prose(i, 30)} {INSULT} {prose(i + 1, 5)}" for i in range(121, 161)}
-    texts |= {200: texts[1], 201: texts[1], 202: f"{prose(7, 40)} {BENCHMARK} {prose(8, 20)}", 203: f"{prose(9, 60)} key {KEY} end",
+    texts |= {200: texts[1], 201: texts[1], 202: f"{prose(7, 40)} {BENCHMARK} {prose(8, 20)}", 203: f"{prose(503, 60)} key {KEY} end",
               204: None, 205: ""}
     documents(spark, texts).write.parquet(f"{path}/documents.parquet")
     spark.createDataFrame([("b2", BENCHMARK), ("b1", BENCHMARK), ("b3", prose(7777, 15)), (None, "x")], "item_id string, text string") \
