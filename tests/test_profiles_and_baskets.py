@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
+from collections.abc import Iterator
 from itertools import combinations
 
 import duckdb
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -63,5 +66,25 @@ def test_sets_equal_a_count_of_all_subsets(spark):
     assert {tuple(r.products): r.lift for r in found}[1, 2] == round(3 / 6 / (3 / 6 * 4 / 6), 3)
 
 
+@pytest.mark.parametrize("at_once", [1, 3, 100])
+def test_no_task_searches_more_baskets_than_allowed(spark, monkeypatch, at_once):
+    searched, search = spark.sparkContext.accumulator(0), baskets._search
+
+    def counted(least):
+        def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            parts = list(batches)
+            searched.add(sum(part.num_rows for part in parts) > at_once)
+            yield from search(least)(iter(parts))
+        return find
+
+    monkeypatch.setattr(baskets, "_search", counted)
+    sold = [[p for p in range(1, 7) if day % p < 2] for day in range(1, 31)]
+    rows = [(1, f"2021-03-{day:02d}", product, 1, "1") for day, products in enumerate(sold, 1) for product in products]
+    found = baskets.sold_together(baskets.daily_baskets(sales(spark, rows)), least_share=0.1, at_once=at_once).collect()
+    counts = Counter(chosen for products in sold for size in range(2, 7) for chosen in combinations(products, size))
+    assert sorted((tuple(r.products), r.n_baskets) for r in found) == sorted((s, n) for s, n in counts.items() if n >= 3)
+    assert searched.value == 0
+
+
 def test_no_sales_make_no_sets(spark):
     assert baskets.sold_together(baskets.daily_baskets(sales(spark, [])), least_share=0.1).count() == 0
